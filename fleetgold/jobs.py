@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgold.config import DEFAULT, FleetParams
-from fleetgold.plans import gold, staging
+from fleetgold.plans import gold, reports, staging
 from fleetgold.sources import InputTables
 
 
@@ -170,3 +170,149 @@ def vessel_accounts_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vessel_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
     return gold.vessel_events(i.owned_registry, i.events)
+
+
+# ---------------------------------------------------------------------------
+# Reports
+
+def fleet_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.fleet_year_totals(Inputs(spark, tables_dir).catch)
+
+
+def catch_by_species_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.catch_by_species_year(i.landings, i.params)
+
+
+def price_per_tonne_by_gear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.price_per_tonne_by_gear(Inputs(spark, tables_dir).catch)
+
+
+def unmatched_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.unmatched_landings(i.landings, i.registry, i.params)
+
+
+def duplicate_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.duplicate_landing_lines(Inputs(spark, tables_dir).tables.landings())
+
+
+def landings_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.landings_late_rows(Inputs(spark, tables_dir).tables.landings())
+
+
+def top_vessels_by_catch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.top_vessels_by_catch(i.catch, i.params)
+
+
+def peer_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.peer_band(i.catch, i.peers, i.params)
+
+
+def lapsed_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.lapsed_vessels(i.catch, i.params)
+
+
+def vessel_catch_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.vessel_catch_by_year(i.catch, i.params)
+
+
+def owner_catch_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.owner_catch_share(Inputs(spark, tables_dir).catch)
+
+
+def distinct_vessels_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.distinct_vessels_approx(i.landings, i.params)
+
+
+def catch_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.catch_seasonality(i.landings, i.params)
+
+
+def note_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.note_totals(Inputs(spark, tables_dir).tables.landings())
+
+
+def owner_bank_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.owner_bank_segment(i.registry, i.banks)
+
+
+def owner_portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.owner_portfolio_summary(i.registry, i.catch, i.banks, i.params)
+
+
+def lender_exposure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.lender_exposure_summary(Inputs(spark, tables_dir).banks)
+
+
+def other_lender_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.other_lender_ranking(staging.lien_holders(i.tables.liens(), i.params))
+
+
+def segment_by_length_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.segment_by_length_group(i.catch, i.banks, i.params)
+
+
+def focal_portfolio_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.focal_portfolio_vessels(i.registry, i.catch, i.banks, i.params)
+
+
+def owner_year_catch_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.owner_year_catch_revenue(i.catch, i.fin)
+
+
+def accounts_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.accounts_yoy(Inputs(spark, tables_dir).fin)
+
+
+def distressed_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.distressed_borrowers(i.banks, i.fin, i.events, i.params)
+
+
+def duplicate_registry_callsigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.duplicate_registry_callsigns(Inputs(spark, tables_dir).registry)
+
+
+def multi_mmsi_callsigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.multi_mmsi_callsigns(Inputs(spark, tables_dir).crosswalk)
+
+
+def ais_activity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ais_activity_share(Inputs(spark, tables_dir).ais)
+
+
+def owned_vessels_without_catch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.owned_vessels_without_catch(i.registry, i.catch, i.params)
+
+
+def fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.fanout_audit(i.crosswalk, i.registry, i.fin, i.ais, i.live)
+
+
+def kunngj_count_trailing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.kunngj_count_trailing(staging.trailing_ledger(i.tables.ledger(), i.params),
+                                         i.params)
+
+
+def ledger_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ledger_daily_counts(Inputs(spark, tables_dir).tables.ledger())
+
+
+def late_ledger_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_ledger_events(Inputs(spark, tables_dir).tables.ledger())
