@@ -13,8 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgold.config import DEFAULT, FleetParams
-from fleetgold.plans import gold, reports, staging
-from fleetgold.sources import InputTables
+from fleetgold.plans import audits, gold, registry, reports, staging
+from fleetgold.sources import InputTables, selection
 
 
 class Inputs:
@@ -316,3 +316,59 @@ def ledger_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_ledger_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_ledger_events(Inputs(spark, tables_dir).tables.ledger())
+
+
+# ---------------------------------------------------------------------------
+# Input selection, audits and registry history
+
+def registry_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.registry_latest_snapshot(Inputs(spark, tables_dir).vessels)
+
+
+def landings_year_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Inputs(spark, tables_dir).landings
+
+
+def nsr_largest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return selection.largest_files(i.tables.nsr(), i.params.crosswalk_files)
+
+
+def ledger_trailing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return staging.trailing_ledger(i.tables.ledger(), i.params)
+
+
+def input_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.input_row_counts(Inputs(spark, tables_dir).tables)
+
+
+def input_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.input_freshness(Inputs(spark, tables_dir).tables)
+
+
+def input_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.input_schema_check(spark, Inputs(spark, tables_dir).tables)
+
+
+def lien_json_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return audits.lien_json_check(i.tables.liens(), i.params.rights_role)
+
+
+def landings_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return audits.landings_quality(i.tables.landings(), i.registry)
+
+
+def registry_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.registry_snapshot_diff(Inputs(spark, tables_dir).vessels)
+
+
+def registry_owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.registry_owner_history(Inputs(spark, tables_dir).vessels)
+
+
+def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return registry.identity_clusters(i.registry, i.crosswalk)

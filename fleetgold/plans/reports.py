@@ -483,8 +483,10 @@ KNOK_SQL = ("round(CAST(sum(CASE WHEN fangstverdi > 0 THEN CAST(round(fangstverd
 
 
 def _exact_sql(col: str) -> str:
-    # Through text, so the exact decimal is rounded once to the nearest double.
-    return f"CAST(CAST(sum(CAST({col} AS DECIMAL(38, 9))) AS VARCHAR) AS DOUBLE)"
+    # Through text both ways: each double enters as its shortest decimal form and
+    # the exact total is rounded once to the nearest double.
+    return (f"CAST(CAST(sum(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 9))) AS VARCHAR)"
+            " AS DOUBLE)")
 
 
 def _with(body: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def latest_snapshot(vessels: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """Rows of the newest snapshot, chosen by its date, not by write time."""
     newest = vessels.agg(F.max(date_col).alias(date_col))
-    return vessels.join(F.broadcast(newest), date_col, "left_semi")
+    return vessels.join(F.broadcast(newest), date_col, "left_semi").select(*vessels.columns)
 
 
 def second_latest_date(vessels: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
@@ -41,10 +41,10 @@ def largest_files(rows: DataFrame, k: int, file_col: str = "source_file") -> Dat
 def rows_of_largest_files(rows: DataFrame, k: int,
                           file_col: str = "source_file") -> DataFrame:
     chosen = largest_files(rows, k, file_col).select(file_col)
-    return rows.join(F.broadcast(chosen), file_col, "left_semi")
+    return rows.join(F.broadcast(chosen), file_col, "left_semi").select(*rows.columns)
 
 
 def trailing_days(rows: DataFrame, n: int, day_col: str = "file_date") -> DataFrame:
     """Rows whose daily file is among the ``n`` newest distinct days."""
     days = rows.select(day_col).distinct().orderBy(F.desc(day_col)).limit(n)
-    return rows.join(F.broadcast(days), day_col, "left_semi")
+    return rows.join(F.broadcast(days), day_col, "left_semi").select(*rows.columns)
