@@ -12,8 +12,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgold import pipeline
 from fleetgold.config import DEFAULT, FleetParams
 from fleetgold.plans import audits, gold, registry, reports, staging
+from fleetgold.runtime import run_folder
 from fleetgold.sources import InputTables, selection
 
 
@@ -372,3 +374,18 @@ def registry_owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
     return registry.identity_clusters(i.registry, i.crosswalk)
+
+
+# ---------------------------------------------------------------------------
+# The daily build (outputs go to a fresh folder under the checkpoint root)
+
+def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.gold_build(spark, tables_dir, run_folder(spark, "gold_build"))
+
+
+def gold_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.rerun_same_day(spark, tables_dir, run_folder(spark, "gold_rerun"))
+
+
+def run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.run_manifest(spark, tables_dir, run_folder(spark, "run_manifest"))

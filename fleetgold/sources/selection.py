@@ -48,3 +48,18 @@ def trailing_days(rows: DataFrame, n: int, day_col: str = "file_date") -> DataFr
     """Rows whose daily file is among the ``n`` newest distinct days."""
     days = rows.select(day_col).distinct().orderBy(F.desc(day_col)).limit(n)
     return rows.join(F.broadcast(days), day_col, "left_semi").select(*rows.columns)
+
+
+# The selections above in DuckDB SQL over the raw inputs, for tests.
+NSR_LARGEST_FILES_SQL = """
+SELECT source_file, n_rows,
+       CAST(row_number() OVER (ORDER BY n_rows DESC, source_file) AS INTEGER) AS size_rank
+FROM (SELECT source_file, count(*) AS n_rows FROM nsr GROUP BY source_file)
+ORDER BY n_rows DESC, source_file LIMIT 5"""
+
+LEDGER_TRAILING_FILES_SQL = """
+SELECT * FROM ledger WHERE file_date IN
+  (SELECT DISTINCT file_date FROM ledger ORDER BY file_date DESC LIMIT 60)"""
+
+LANDINGS_YEAR_SCAN_SQL = """
+SELECT * FROM landings WHERE year BETWEEN 2020 AND 2025"""

@@ -45,11 +45,9 @@ def publish(df: DataFrame, out_dir: str, table: str, version: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_manifest(spark: SparkSession, rows: list[tuple], out_dir: str,
-                   run_date: str, version: str) -> None:
+def write_manifest(manifest: DataFrame, out_dir: str, run_date: str, version: str) -> None:
     """Write the manifest for one run date as the run's commit record."""
-    df = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-    df.write.mode("errorifexists").parquet(
+    manifest.coalesce(1).write.mode("errorifexists").parquet(
         f"{out_dir.rstrip('/')}/{MANIFEST}/run_date={run_date}/version={version}")
 
 
