@@ -208,9 +208,10 @@ def ledger_event_windows(spark: SparkSession, feed: str, work: str,
     event older than that when it arrives is dropped, and a day's count is
     final (appended once) when the watermark passes the day."""
     target, ckpt = _paths(work)
-    # Watermarks need zoned timestamps; valid times are UTC wall-clock times.
+    # Watermarks need zoned timestamps; valid times are UTC wall-clock times
+    # and the session runs in UTC.
     rows = (file_stream(spark, "ledger", feed).where(F.col("valid_time").isNotNull())
-            .withColumn("_at", F.to_utc_timestamp(F.col("valid_time").cast("timestamp"), "UTC")))
+            .withColumn("_at", F.col("valid_time").cast("timestamp")))
     counts = (rows.withWatermark("_at", lateness)
               .groupBy(F.window("_at", "1 day"), "data_source")
               .agg(F.count(F.lit(1)).alias("n_events"))
