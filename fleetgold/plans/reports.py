@@ -22,6 +22,7 @@ from fleetgold.functions import (
     rnd,
     rounded_ratio,
 )
+from fleetgold.operators.ranking import rank_desc
 from fleetgold.plans.gold import labelled_banks, with_current
 from fleetgold.plans.staging import catch_lines
 
@@ -192,15 +193,16 @@ def vessel_catch_by_year(catch: DataFrame, params: FleetParams = DEFAULT) -> Dat
 
 def owner_catch_share(catch: DataFrame) -> DataFrame:
     """Each owner's share of the year's owned catch and its rank (ties share
-    a rank; an owner without catch figures ranks 1, as nothing is greater)."""
+    a rank; an owner without catch figures ranks 1, as nothing is greater).
+    The rank is computed slice by slice, never a whole year in one task."""
     per = owned(catch).groupBy("year", "orgnr").agg(
         F.sum(fixed_point(F.col("catch_tonnes"), 1)).alias("_t"))
     year_tot = per.groupBy("year").agg(F.sum("_t").alias("_yt"))
-    j = per.join(year_tot, "year")
+    ranked = rank_desc(per, "_t", "_rank", groups=["year"])
+    j = ranked.join(F.broadcast(year_tot), "year")
     tonnes = F.col("_t").cast("double") / F.lit(10.0)
     total = F.col("_yt").cast("double") / F.lit(10.0)
-    w = Window.partitionBy("year").orderBy(F.desc_nulls_last("_t"))
-    rank = F.when(F.col("_t").isNull(), F.lit(1)).otherwise(F.rank().over(w))
+    rank = F.when(F.col("_t").isNull(), F.lit(1)).otherwise(F.col("_rank"))
     return j.select("year", "orgnr", tonnes.alias("catch_tonnes"),
                     guarded_div(tonnes, total).alias("share"),
                     rank.cast("int").alias("catch_rank"))
@@ -290,8 +292,8 @@ def other_lender_ranking(holders: DataFrame) -> DataFrame:
         F.count_distinct("orgnr").alias("n_companies"),
         F.count_distinct("dokumentnummer").alias("n_liens"),
         F.sum("amount").cast("long").alias("total_amount"))
-    w = Window.orderBy(F.desc_nulls_last("total_amount"))
-    return agg.withColumn("amount_rank", F.dense_rank().over(w).cast("int"))
+    return rank_desc(agg, "total_amount", "amount_rank", dense=True).select(
+        "holder_name", "n_companies", "n_liens", "total_amount", "amount_rank")
 
 
 def segment_by_length_group(catch: DataFrame, banks: DataFrame,

@@ -194,3 +194,11 @@ def test_year_over_year_growth_and_missing_prior(spark):
     got = {r.vessel_id: r for r in gold.vessel_current_prior(reg, catch, fin).collect()}
     assert got[3000000001].yoy_catch_pct == 25.0
     assert got[3000000002].prior_catch is None and got[3000000002].catch_tonnes is None
+
+
+def test_malformed_lien_json_fails_even_without_a_debtor(spark):
+    # Deliberately broken JSON, made up for the test.
+    liens = lien(spark, [(None, "D9", "not json at all"),
+                         ("810000001", "D1", doc([("Alpha Finans", FOCAL)]))])
+    with pytest.raises(Exception, match="malformed lien JSON"):
+        staging.bank_segments(liens).collect()
