@@ -350,12 +350,14 @@ def input_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def input_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.input_schema_check(spark, Inputs(spark, tables_dir).tables)
+    report = f"{run_folder(spark, 'input_schema_check')}/report"
+    return audits.input_schema_check(spark, Inputs(spark, tables_dir).tables, report)
 
 
 def lien_json_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
-    return audits.lien_json_check(i.tables.liens(), i.params.rights_role)
+    out = f"{run_folder(spark, 'lien_json_check')}/quarantine"
+    return audits.quarantine_liens(i.tables.liens(), out, i.params.rights_role)
 
 
 def landings_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

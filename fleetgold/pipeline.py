@@ -5,7 +5,7 @@ Order of work:
 
 1. Check every input against its declared schema (footers only); stop on a
    missing or mistyped column that a job reads.
-2. Build the vessel-year catch once and checkpoint it to the shared
+2. Build the vessel-year catch once and store it under the shared
    checkpoint folder; it feeds the panel, the peer groups and the portfolio.
 3. Publish the fleet panel, then derive the capacity summary from the
    published panel (a second scan of a small table instead of recomputing the
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetgold.config import DEFAULT, FleetParams
 from fleetgold.plans import audits, gold, staging
+from fleetgold.runtime import materialize, run_folder
 from fleetgold.schemas import GOLD_TABLES
 from fleetgold.sources import sinks
 from fleetgold.sources.tables import InputTables
@@ -41,12 +42,15 @@ def iso_text(run_time: datetime) -> str:
 
 
 def gold_tables(spark: SparkSession, tables: InputTables, params: FleetParams = DEFAULT,
-                checkpoint_catch: bool = False) -> dict[str, DataFrame]:
-    """The three published tables as lazy DataFrames, sharing one catch roll-up."""
+                work: str | None = None) -> dict[str, DataFrame]:
+    """The three published tables as lazy DataFrames, sharing one catch roll-up.
+
+    With ``work`` (a new folder under the shared checkpoint root) the catch
+    roll-up is stored there once and read by all three tables."""
     vessels = tables.vessels()
     catch = staging.catch_agg(tables.landings(params.catch_year_list), vessels, params)
-    if checkpoint_catch:
-        catch = catch.checkpoint(eager=True)
+    if work:
+        catch = materialize(catch, f"{work}/catch_agg")
     fin = staging.finstat_clean(tables.financials(), params)
     banks = staging.bank_segments(tables.liens(), params)
     crosswalk = staging.callsign_crosswalk(tables.nsr(), params)
@@ -83,7 +87,7 @@ def gold_build(spark: SparkSession, tables_dir: str, out_dir: str,
     run_time = run_time or utc_now()
     tables = InputTables(spark, tables_dir, locations)
     audits.input_schema_check(spark, tables)
-    lazy = gold_tables(spark, tables, params, checkpoint_catch=True)
+    lazy = gold_tables(spark, tables, params, work=run_folder(spark, "gold_build"))
     version = sinks.new_version(run_time)
     wanted = list(only) if only else list(GOLD_TABLES)
     rows: list[tuple] = []

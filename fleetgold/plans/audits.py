@@ -128,6 +128,14 @@ def lien_json_check(liens: DataFrame, rights_role: str = "rollegruppe.rett") ->
     return found.select("orgnr", "dokumentnummer", F.explode("_p").alias("problem"))
 
 
+def quarantine_liens(liens: DataFrame, out_path: str,
+                     rights_role: str = "rollegruppe.rett") -> DataFrame:
+    """Write the problem rows of :func:`lien_json_check` to ``out_path`` (a
+    new folder) and return the stored table."""
+    lien_json_check(liens, rights_role).write.mode("errorifexists").parquet(out_path)
+    return liens.sparkSession.read.parquet(out_path)
+
+
 # ---------------------------------------------------------------------------
 # Landing-line quality
 

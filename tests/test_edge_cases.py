@@ -202,3 +202,40 @@ def test_malformed_lien_json_fails_even_without_a_debtor(spark):
                          ("810000001", "D1", doc([("Alpha Finans", FOCAL)]))])
     with pytest.raises(Exception, match="malformed lien JSON"):
         staging.bank_segments(liens).collect()
+
+
+def test_lien_quarantine_lists_each_problem(spark, scratch):
+    from fleetgold.plans.audits import quarantine_liens
+    # Documents below are made up for the test, one of them deliberately broken.
+    liens = lien(spark, [
+        ("810000001", "D1", doc([("Alpha Finans", FOCAL)])),
+        ("810000002", "D2", None),
+        ("810000003", "D3", "{broken"),
+        ("810000004", "D4", '{"krav":{"belop":[]}}'),
+        ("810000005", "D5", '{"krav":{"belop":[{"belop":"abc"}]},"roller":[]}'),
+        ("810000006", "D6", '{"krav":{"belop":[{"belop":7}]},"roller":{"x":1}}'),
+    ])
+    got = sorted((r.dokumentnummer, r.problem)
+                 for r in quarantine_liens(liens, str(scratch / "q")).collect())
+    assert got == [("D2", "null_json"), ("D3", "malformed"), ("D4", "no_amount"),
+                   ("D4", "no_roles"), ("D5", "bad_amount"), ("D5", "no_rights_holder"),
+                   ("D6", "no_roles")]
+
+
+def test_schema_check_reports_and_fails_on_a_mistyped_column(spark, scratch, data_dir):
+    import shutil
+    from fleetgold.plans.audits import SchemaMismatch, input_schema_check
+    from fleetgold.sources.tables import InputTables
+    for name in INPUT_SCHEMAS:
+        if name != "ais_stats":
+            shutil.copy(data_dir / "sf0.001" / f"{name}.parquet", scratch / f"{name}.parquet")
+    bad = spark.read.parquet(str(data_dir / "sf0.001" / "ais_stats.parquet")) \
+        .withColumn("ais_days", F.col("ais_days").cast("string")).withColumn("note", F.lit("x"))
+    bad.write.parquet(str(scratch / "ais_stats.parquet"))
+    report = scratch / "report"
+    with pytest.raises(SchemaMismatch, match="ais_stats.ais_days"):
+        input_schema_check(spark, InputTables(spark, str(scratch)), str(report))
+    rows = {(r.table_name, r.column_name): r for r in spark.read.parquet(str(report)).collect()}
+    assert rows[("ais_stats", "ais_days")].found_type == "string"
+    assert rows[("ais_stats", "note")].expected_type is None
+    assert rows[("vessels", "vessel_id")].ok
