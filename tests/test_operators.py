@@ -77,3 +77,31 @@ def test_latest_per_key_orders_nulls_last_and_breaks_ties(spark):
     df = spark.createDataFrame(rows, "k string, t long, s string")
     got = {r.k: r.s for r in latest_per_key(df, ["k"], "t", "s", ["t", "s"]).collect()}
     assert got == {"a": "c", "b": "y", "c": "q"}
+
+
+def brute_percentile(values, q):
+    v = sorted(values)
+    pos = q * (len(v) - 1)
+    lo, hi = int(pos // 1), -int(-pos // 1)
+    if lo == hi or v[lo] == v[hi]:
+        return float(v[lo])
+    return (hi - pos) * v[lo] + (pos - lo) * v[hi]
+
+
+def test_exact_percentiles_match_brute_force_and_spark(spark, monkeypatch):
+    import fleetgold.operators.ranking as ranking
+    from fleetgold.operators.ranking import exact_percentiles
+    monkeypatch.setattr(ranking, "RANK_BUCKET", 7)  # many buckets on small data
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, 0.5, 1.0, 2.5, 2.5, 4.0, 9.5]))
+            for _ in range(400)] + [("solo", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r.g: [r[f"_p{i}"] for i in range(len(qs))]
+           for r in exact_percentiles(df, "v", qs, ["g"], slices=4).collect()}
+    groups = {g for g, _ in rows}
+    for g in groups:
+        vals = [v for h, v in rows if h == g and v is not None]
+        assert got[g] == [brute_percentile(vals, q) for q in qs]
+    builtin = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", qs).alias("p")).collect()}
+    assert got == builtin
