@@ -65,13 +65,13 @@ def registry_owner_history(vessels: DataFrame) -> DataFrame:
     numbered = dates.withColumn("_k", F.row_number().over(Window.orderBy("snapshot_date")))
     last_k = numbered.agg(F.max("_k").alias("_last"))
     rows = vessels.select("vessel_id", "orgnr", "snapshot_date").distinct() \
-        .join(F.broadcast(numbered), "snapshot_date")
+        .join(numbered, "snapshot_date")
     pos = F.row_number().over(Window.partitionBy("vessel_id", "orgnr").orderBy("_k"))
     runs = rows.withColumn("_run", F.col("_k") - pos)
     spells = runs.groupBy("vessel_id", "orgnr", "_run").agg(
         F.min("snapshot_date").alias("valid_from"), F.max("_k").alias("_end"))
     nxt = numbered.select((F.col("_k") - 1).alias("_end"), F.col("snapshot_date").alias("valid_to"))
-    out = spells.join(F.broadcast(nxt), "_end", "left")
+    out = spells.join(nxt, "_end", "left")
     return out.select("vessel_id", "orgnr", "valid_from", "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))
 

@@ -20,7 +20,7 @@ def latest_snapshot(vessels: DataFrame, date_col: str = "snapshot_date") -> Data
 
 
 def second_latest_date(vessels: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
-    """One-row frames of the two newest distinct dates, as (new_date, old_date)."""
+    """One row: the newest and second-newest distinct dates (new_date, old_date)."""
     dates = vessels.select(date_col).distinct().orderBy(F.desc(date_col)).limit(2)
     return dates.agg(F.max(date_col).alias("new_date"),
                      F.when(F.count(date_col) > 1, F.min(date_col)).alias("old_date"))
