@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgold.schemas import INPUT_NAMES, INPUT_SCHEMAS
@@ -20,10 +20,16 @@ class InputTables:
     """Lazy readers for the pipeline inputs under one root."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 locations: Mapping[str, str] | None = None):
+                 locations: Mapping[str, str] | None = None,
+                 file_columns: Mapping[str, str] | None = None):
+        """``file_columns`` names, per input, a text column to fill from the
+        file a row was read from (its member name under the location) when the
+        files do not carry it, e.g. ``{"nsr": "source_file"}`` for a folder of
+        monthly radio files."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.locations = dict(locations or {})
+        self.file_columns = dict(file_columns or {})
 
     def path(self, name: str) -> str:
         if name not in INPUT_SCHEMAS:
@@ -32,7 +38,13 @@ class InputTables:
 
     def read(self, name: str) -> DataFrame:
         """The whole input, read with its declared schema."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        col = self.file_columns.get(name)
+        reader = self.spark.read.schema(INPUT_SCHEMAS[name])
+        if not col:
+            return reader.parquet(self.path(name))
+        # A series of files, each possibly a folder of parts: list them all.
+        df = reader.option("recursiveFileLookup", "true").parquet(self.path(name))
+        return df.withColumn(col, F.coalesce(F.col(col), member_name(self.path(name))))
 
     def read_as_found(self, name: str) -> DataFrame:
         """The input with the schema its files declare (for schema checks)."""
@@ -79,3 +91,15 @@ class InputTables:
 
     def ledger(self) -> DataFrame:
         return self.read("ledger")
+
+
+def member_name(location: str) -> Column:
+    """Name of the file or folder directly under ``location`` that the current
+    row was read from."""
+    base = location.rstrip("/").split("://", 1)[-1].lstrip("/")
+    rel = F.regexp_extract(F.col("_metadata.file_path"), "/" + _escape(base) + "/([^/]+)", 1)
+    return F.when(rel != "", rel)
+
+
+def _escape(text: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)

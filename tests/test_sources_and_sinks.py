@@ -88,3 +88,22 @@ def test_rerun_on_one_date_replaces_tables_and_manifest(spark, scratch, data_dir
     panel = sinks.read_published(spark, out, "fleet_panel")
     rows = {r.output: r.rows for r in again}["fleet_panel"]
     assert panel.count() == rows
+
+
+def test_series_member_names_fill_the_file_column(spark, scratch, data_dir):
+    from fleetgold.plans import staging
+    from fleetgold.schemas import INPUT_SCHEMAS
+    nsr = spark.read.parquet(str(data_dir / "sf0.01" / "nsr.parquet"))
+    folder = scratch / "statinfo"
+    files = sorted(r.source_file for r in nsr.select("source_file").distinct().collect())
+    for i, name in enumerate(files):
+        nsr.where(F.col("source_file") == name).drop("source_file").coalesce(1) \
+            .write.parquet(str(folder / f"2026-{i + 1:02d}.parquet"))
+    tables = InputTables(spark, str(scratch), {"nsr": str(folder)}, {"nsr": "source_file"})
+    read = tables.nsr()
+    assert read.select("source_file").distinct().count() == len(files)
+    assert read.where(F.col("source_file").isNull()).count() == 0
+    by_name = dict(zip(files, (f"2026-{i + 1:02d}.parquet" for i in range(len(files)))))
+    renamed = nsr.replace(by_name, subset=["source_file"]).select(*INPUT_SCHEMAS["nsr"].names)
+    got = staging.callsign_crosswalk(read).collect()
+    assert sorted(got) == sorted(staging.callsign_crosswalk(renamed).collect())
