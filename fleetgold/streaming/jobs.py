@@ -202,15 +202,17 @@ def landings_dedup_stream(spark: SparkSession, feed: str, work: str) -> DataFram
 
 
 def ledger_event_windows(spark: SparkSession, feed: str, work: str,
-                         lateness: str = "30 days") -> DataFrame:
+                         lateness: str = "30 days", files_per_batch: int = 10) -> DataFrame:
     """Events per upstream source and valid day, counted as ledger files
-    stream in. The watermark trails the newest valid time by ``lateness``; an
-    event older than that when it arrives is dropped, and a day's count is
-    final (appended once) when the watermark passes the day."""
+    stream in. The watermark trails the newest valid time seen by
+    ``lateness``; once it passes the end of a day, that day's count is final
+    and appended once, and events for it arriving afterwards are dropped.
+    The watermark moves at micro-batch boundaries."""
     target, ckpt = _paths(work)
     # Watermarks need zoned timestamps; valid times are UTC wall-clock times
     # and the session runs in UTC.
-    rows = (file_stream(spark, "ledger", feed).where(F.col("valid_time").isNotNull())
+    rows = (file_stream(spark, "ledger", feed, files_per_batch)
+            .where(F.col("valid_time").isNotNull())
             .withColumn("_at", F.col("valid_time").cast("timestamp")))
     counts = (rows.withWatermark("_at", lateness)
               .groupBy(F.window("_at", "1 day"), "data_source")
