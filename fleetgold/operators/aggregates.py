@@ -68,7 +68,3 @@ def pivot_latest(df: DataFrame, key: str, source_col: str, time_col: str,
     extra_names = [c for c in out.columns if not c.startswith("_") and c != key]
     return out.select(*cols, *extra_names)
 
-
-def distinct_count_exact(col: str) -> Column:
-    """Exact distinct non-null count as ``bigint``."""
-    return F.count_distinct(F.col(col))

@@ -46,13 +46,17 @@ def gold_tables(spark: SparkSession, tables: InputTables, params: FleetParams =
     """The three published tables as lazy DataFrames, sharing one catch roll-up.
 
     With ``work`` (a new folder under the shared checkpoint root) the catch
-    roll-up is stored there once and read by all three tables."""
+    roll-up and the lender segments are stored there once and read by all
+    three tables."""
     vessels = tables.vessels()
     catch = staging.catch_agg(tables.landings(params.catch_year_list), vessels, params)
     if work:
         catch = materialize(catch, f"{work}/catch_agg")
     fin = staging.finstat_clean(tables.financials(), params)
     banks = staging.bank_segments(tables.liens(), params)
+    if work:
+        # Lien documents are parsed once per run, not once per table.
+        banks = materialize(banks, f"{work}/bank_segments")
     crosswalk = staging.callsign_crosswalk(tables.nsr(), params)
     ais, live = tables.ais_stats(), tables.live_positions()
     panel = gold.fleet_panel(catch, ais, fin, crosswalk, live, banks)

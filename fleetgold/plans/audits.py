@@ -91,9 +91,6 @@ def input_schema_check(spark: SparkSession, tables: InputTables,
 # ---------------------------------------------------------------------------
 # Lien JSON quarantine
 
-PROBLEMS = ("null_json", "malformed", "no_roles", "no_rights_holder", "no_amount", "bad_amount")
-
-
 def lien_json_check(liens: DataFrame, rights_role: str = "rollegruppe.rett") -> DataFrame:
     """One row per lien row and problem found in its JSON; clean rows are absent.
 

@@ -50,14 +50,6 @@ class InputTables:
         """The input with the schema its files declare (for schema checks)."""
         return self.spark.read.parquet(self.path(name))
 
-    def stream(self, name: str, max_files_per_trigger: int | None = None,
-               location: str | None = None) -> DataFrame:
-        """The input as a file stream with its declared schema."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(location or self.path(name))
-
     # Convenience readers -------------------------------------------------
     def vessels(self) -> DataFrame:
         return self.read("vessels")
