@@ -41,11 +41,13 @@ def value_positions(df: DataFrame, value: str, groups: Sequence[str] = (),
     """Distinct (groups, value) with ``_c`` rows, ``_before`` = rows of the
     group ordered ahead of it and ``_dbefore`` = distinct values ahead of it."""
     groups = list(groups)
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.desc(value) if descending else F.asc(value)
     hist = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
             .agg(F.count(F.lit(1)).alias("_c")))
-    ranged = (hist.repartitionByRange(n, *[F.col(g) for g in groups], order)
+    # Without a fixed count, adaptive execution may merge neighbouring
+    # slices, which keeps every slice a contiguous range.
+    cols = [*[F.col(g) for g in groups], order]
+    ranged = ((hist.repartitionByRange(slices, *cols) if slices else hist.repartitionByRange(*cols))
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
     per_slice = ranged.groupBy("_slice", *groups).agg(
