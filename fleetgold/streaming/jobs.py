@@ -23,7 +23,7 @@ from fleetgold.streaming.upsert import read_upserted, run_upsert_stream
 
 
 def file_stream(spark: SparkSession, name: str, feed: str,
-                files_per_batch: int | None = 10) -> DataFrame:
+                files_per_batch: int | None = 30) -> DataFrame:
     """Input ``name`` read from ``feed`` as a file stream, oldest files first."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
@@ -202,7 +202,7 @@ def landings_dedup_stream(spark: SparkSession, feed: str, work: str) -> DataFram
 
 
 def ledger_event_windows(spark: SparkSession, feed: str, work: str,
-                         lateness: str = "30 days", files_per_batch: int = 10) -> DataFrame:
+                         lateness: str = "30 days", files_per_batch: int = 30) -> DataFrame:
     """Events per upstream source and valid day, counted as ledger files
     stream in. The watermark trails the newest valid time seen by
     ``lateness``; once it passes the end of a day, that day's count is final
