@@ -1,0 +1 @@
+"""Transforms: staging tables, published tables, reports, audits and registry history."""
