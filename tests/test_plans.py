@@ -22,7 +22,6 @@ def test_plan_stays_in_the_jvm_without_cartesian_products(spark, data_dir, name)
 
 def test_catch_scan_pushes_year_filter_and_prunes_columns(spark, data_dir):
     df = jobs.catch_agg(spark, str(data_dir / "sf0.001"))
-    df.explain("formatted")
     plan = plan_of(df)
     assert "PushedFilters" in plan and "year" in plan
     scan = [line for line in plan.splitlines() if "landings" in line and "ReadSchema" in line]
