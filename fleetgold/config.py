@@ -10,6 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 
+# Lender segment labels, by (focal lender holds rights, another lender holds
+# rights): both, focal only, other only, neither (liens but no classifiable
+# holder). Companies without liens get no label.
+SEGMENT_BOTH = "DNB + other"
+SEGMENT_FOCAL_ONLY = "DNB only"
+SEGMENT_OTHER_ONLY = "Other bank"
+SEGMENT_NEITHER = "No bank lien"
+
+
 @dataclass(frozen=True)
 class FleetParams:
     catch_years: tuple[int, int] = (2020, 2025)

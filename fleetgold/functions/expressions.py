@@ -15,6 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetgold.config import (
+    SEGMENT_BOTH,
+    SEGMENT_FOCAL_ONLY,
+    SEGMENT_NEITHER,
+    SEGMENT_OTHER_ONLY,
+)
+
 # Exact decimal type used for averages of small, already rounded measures.
 EXACT = T.DecimalType(38, 9)
 
@@ -67,10 +74,10 @@ def sorted_distinct_join(values: Column, sep: str) -> Column:
 def bank_segment(is_focal: Column, is_other: Column) -> Column:
     """Lender segment label; NULL when the company has no lien row."""
     return (
-        F.when((is_focal == 1) & (is_other == 0), F.lit("DNB only"))
-        .when((is_focal == 1) & (is_other == 1), F.lit("DNB + other"))
-        .when((is_focal == 0) & (is_other == 1), F.lit("Other bank"))
-        .when((is_focal == 0) & (is_other == 0), F.lit("No bank lien"))
+        F.when((is_focal == 1) & (is_other == 0), F.lit(SEGMENT_FOCAL_ONLY))
+        .when((is_focal == 1) & (is_other == 1), F.lit(SEGMENT_BOTH))
+        .when((is_focal == 0) & (is_other == 1), F.lit(SEGMENT_OTHER_ONLY))
+        .when((is_focal == 0) & (is_other == 0), F.lit(SEGMENT_NEITHER))
     )
 
 
