@@ -10,11 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 
-# Lender segment labels, by (focal lender holds rights, another lender holds
-# rights): both, focal only, other only, neither (liens but no classifiable
-# holder). Companies without liens get no label.
-SEGMENT_BOTH = "DNB + other"
+# Lender segment labels: focal lender only, focal and another lender, another
+# lender only, neither (liens but no classifiable holder). Companies without
+# liens get no label.
 SEGMENT_FOCAL_ONLY = "DNB only"
+SEGMENT_BOTH = "DNB + other"
 SEGMENT_OTHER_ONLY = "Other bank"
 SEGMENT_NEITHER = "No bank lien"
 
