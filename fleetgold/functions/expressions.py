@@ -61,7 +61,7 @@ def guarded_div(num: Column, den: Column) -> Column:
 def pad_orgnr(number: Column) -> Column:
     """Company number as 9-digit text: rounded half to even, zero-padded,
     cut to its first 9 characters when longer."""
-    return F.lpad(F.bround(number, 0).cast("long").cast("string"), 9, "0")
+    return F.lpad(F.bround(number, 0).try_cast("long").cast("string"), 9, "0")
 
 
 def sorted_distinct_join(values: Column, sep: str) -> Column:
