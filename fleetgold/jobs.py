@@ -295,6 +295,13 @@ def other_lender_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.other_lender_ranking(staging.lien_holders(i.tables.liens(), i.params))
 
 
+def lender_catch_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lender: debtor companies and the 2024 catch of their vessels."""
+    i = Inputs(spark, tables_dir)
+    return reports.lender_catch_exposure(staging.lien_holders(i.tables.liens(), i.params),
+                                         i.catch, i.params)
+
+
 def segment_by_length_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned 2024 vessels per length group and lender segment."""
     i = Inputs(spark, tables_dir)

@@ -24,6 +24,7 @@ from fleetgold.functions import (
 )
 from fleetgold.operators.ranking import rank_desc
 from fleetgold.plans.gold import labelled_banks, with_current
+from fleetgold.plans.staging import CATCH_AGG_CTE as CATCH_AGG_CTE_BODY
 from fleetgold.plans.staging import catch_lines
 
 LANDING_COLS = ["line_id", "seddel_id", "fartoy_id", "fangstar", "radiokallesignal_seddel",
@@ -296,6 +297,25 @@ def other_lender_ranking(holders: DataFrame) -> DataFrame:
         "holder_name", "n_companies", "n_liens", "total_amount", "amount_rank")
 
 
+def lender_catch_exposure(holders: DataFrame, catch: DataFrame,
+                          params: FleetParams = DEFAULT) -> DataFrame:
+    """Per lender holding lien rights (focal or other, name compared exactly):
+    its debtor companies, how many landed catch in the current year, and
+    that catch. Each debtor counts once per lender, however many liens."""
+    pairs = (holders.where(F.col("orgnr").isNotNull()
+                           & F.col("holder_class").isin("focal", "other"))
+             .select("holder_name", "holder_class", "orgnr").distinct())
+    per_owner = owned(catch).where(F.col("year") == params.current_year).groupBy("orgnr").agg(
+        F.sum(fixed_point(F.col("catch_tonnes"), 1)).alias("_t"),
+        F.sum("catch_value_knok").alias("_v"))
+    j = pairs.join(per_owner, "orgnr", "left")
+    return j.groupBy("holder_name", "holder_class").agg(
+        F.count(F.lit(1)).alias("n_debtors"),
+        F.count("_v").alias("n_debtors_with_catch"),
+        rounded_ratio(F.sum("_t"), 10, 1).alias("catch_tonnes"),
+        F.sum("_v").alias("catch_value_knok"))
+
+
 def segment_by_length_group(catch: DataFrame, banks: DataFrame,
                             params: FleetParams = DEFAULT) -> DataFrame:
     """Owned current-year vessels per length group and owner lender segment."""
@@ -753,3 +773,19 @@ LATE_LEDGER_EVENTS_SQL = """
 SELECT event_id, orgnr, data_source, valid_time, file_date,
        CAST(date_diff('day', CAST(valid_time AS DATE), file_date) AS INTEGER) AS lag_days
 FROM ledger WHERE valid_time IS NOT NULL AND CAST(valid_time AS DATE) < file_date"""
+
+def _lender_catch_exposure_sql() -> str:
+    from fleetgold.plans.staging import LIEN_HOLDERS_SQL
+    return "WITH lh AS (" + LIEN_HOLDERS_SQL + ")," + CATCH_AGG_CTE_BODY + """,
+pairs AS (SELECT DISTINCT holder_name, holder_class, orgnr FROM lh
+          WHERE orgnr IS NOT NULL AND holder_class IN ('focal', 'other')),
+per_owner AS (SELECT orgnr, sum(CAST(round(catch_tonnes * 10) AS BIGINT)) AS t,
+                     sum(catch_value_knok) AS v
+              FROM catch_agg WHERE year = 2024 AND orgnr IS NOT NULL GROUP BY orgnr)
+SELECT holder_name, holder_class, count(*) AS n_debtors, count(v) AS n_debtors_with_catch,
+       round(CAST(sum(t) * 10 AS DOUBLE) / 10) / 10 + 0.0 AS catch_tonnes,
+       sum(v) AS catch_value_knok
+FROM pairs LEFT JOIN per_owner USING (orgnr) GROUP BY holder_name, holder_class"""
+
+
+LENDER_CATCH_EXPOSURE_SQL = _lender_catch_exposure_sql()

@@ -43,6 +43,7 @@ PAIRS = {
     "lender_exposure_summary": reports.LENDER_EXPOSURE_SUMMARY_SQL,
     "other_lender_ranking": reports.OTHER_LENDER_RANKING_SQL,
     "segment_by_length_group": reports.SEGMENT_BY_LENGTH_GROUP_SQL,
+    "lender_catch_exposure": reports.LENDER_CATCH_EXPOSURE_SQL,
     "focal_portfolio_vessels": reports.FOCAL_PORTFOLIO_VESSELS_SQL,
     "owner_year_catch_revenue": reports.OWNER_YEAR_CATCH_REVENUE_SQL,
     "accounts_yoy": reports.ACCOUNTS_YOY_SQL,
