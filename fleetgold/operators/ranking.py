@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 # Ranks per join bucket when looking values up by rank; bounds the rows any
 # one join key can hold.
 RANK_BUCKET = 1 << 20
+# Largest group whose values may be held in one task's memory; larger groups
+# are ranked slice by slice.
+IN_MEMORY_GROUP = 1 << 20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -90,7 +93,29 @@ def rank_desc(df: DataFrame, value: str, out: str, groups: Sequence[str] = (),
 
 def exact_percentiles(df: DataFrame, value: str, quantiles: Sequence[float],
                       groups: Sequence[str] = (), slices: int | None = None) -> DataFrame:
-    """Continuous percentiles of ``value`` per group, exact.
+    """Continuous percentiles of ``value`` per group, exact (see
+    :func:`sliced_percentiles` for the formula).
+
+    The largest group is measured first: when every group holds at most
+    ``IN_MEMORY_GROUP`` values, Spark's ``percentile`` aggregate (same
+    interpolation, values of a group in one task) is used; otherwise the
+    values are ranked slice by slice.
+    """
+    groups = list(groups)
+    values = df.where(F.col(value).isNotNull())
+    largest = (values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).collect()[0][0]) if groups else values.count()
+    if largest is not None and largest > IN_MEMORY_GROUP:
+        return sliced_percentiles(df, value, quantiles, groups, slices)
+    agg = values.groupBy(*groups).agg(
+        F.percentile(F.col(value).cast("double"), [float(q) for q in quantiles]).alias("_q"))
+    return agg.select(*groups, *[F.col("_q")[i].alias(f"_p{i}") for i in range(len(quantiles))])
+
+
+def sliced_percentiles(df: DataFrame, value: str, quantiles: Sequence[float],
+                       groups: Sequence[str] = (), slices: int | None = None) -> DataFrame:
+    """Continuous percentiles of ``value`` per group, exact, without any group
+    in one task.
 
     For n non-NULL values v0 <= ... <= v(n-1) and position p = q * (n - 1),
     the result is (ceil(p) - p) * v_floor + (p - floor(p)) * v_ceil, or

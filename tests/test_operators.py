@@ -92,6 +92,7 @@ def test_exact_percentiles_match_brute_force_and_spark(spark, monkeypatch):
     import fleetgold.operators.ranking as ranking
     from fleetgold.operators.ranking import exact_percentiles
     monkeypatch.setattr(ranking, "RANK_BUCKET", 7)  # many buckets on small data
+    monkeypatch.setattr(ranking, "IN_MEMORY_GROUP", 10)  # force slice ranking
     rnd = random.Random(11)
     rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, 0.5, 1.0, 2.5, 2.5, 4.0, 9.5]))
             for _ in range(400)] + [("solo", 3.0)]
@@ -105,3 +106,17 @@ def test_exact_percentiles_match_brute_force_and_spark(spark, monkeypatch):
         assert got[g] == [brute_percentile(vals, q) for q in qs]
     builtin = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", qs).alias("p")).collect()}
     assert got == builtin
+
+
+def test_in_memory_and_sliced_percentiles_agree(spark, monkeypatch):
+    import fleetgold.operators.ranking as ranking
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b"]), float(rnd.randint(0, 40)) / 4) for _ in range(500)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.25, 0.5, 0.75]
+    small = {r.g: (r._p0, r._p1, r._p2)
+             for r in ranking.exact_percentiles(df, "v", qs, ["g"]).collect()}
+    monkeypatch.setattr(ranking, "IN_MEMORY_GROUP", 0)
+    sliced = {r.g: (r._p0, r._p1, r._p2)
+              for r in ranking.exact_percentiles(df, "v", qs, ["g"]).collect()}
+    assert small == sliced
