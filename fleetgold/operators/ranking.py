@@ -1,7 +1,9 @@
-"""Ranks and exact percentiles without sending a whole group to one task.
+"""Ranks and exact percentiles that never send an oversized group to one task.
 
 A ranked window over ``partitionBy(group)`` (or over nothing), or an exact
-percentile aggregate, handles each group in a single task. Here the distinct
+percentile aggregate, handles each group in a single task. Both operators
+measure the largest group first and use those built-ins only up to
+``IN_MEMORY_GROUP`` rows. Beyond that, the distinct
 (group, value) pairs with their row counts are range-partitioned on (group,
 value), so every task holds one contiguous slice; each task numbers its
 slice, and a small table of per-slice counts (one row per slice and group)
@@ -76,8 +78,18 @@ def rank_desc(df: DataFrame, value: str, out: str, groups: Sequence[str] = (),
               dense: bool = False, slices: int | None = None) -> DataFrame:
     """``df`` with an int column ``out``: 1 + rows of the group with a greater
     value (``dense``: 1 + distinct greater values). NULL values rank after all
-    others."""
+    others.
+
+    The largest group is measured first: up to ``IN_MEMORY_GROUP`` rows a
+    ranked window does the work; beyond it the values are ranked slice by
+    slice."""
     groups = list(groups)
+    largest = (df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).collect()[0][0]) if groups else df.count()
+    if largest is None or largest <= IN_MEMORY_GROUP:
+        w = Window.partitionBy(*groups).orderBy(F.desc_nulls_last(value))
+        ranking = F.dense_rank() if dense else F.rank()
+        return df.withColumn(out, ranking.over(w).cast("int"))
     pos = value_positions(df, value, groups, True, slices)
     ahead = "_dbefore" if dense else "_before"
     ranks = pos.select(*groups, value, (F.col(ahead) + 1).cast("int").alias(out))

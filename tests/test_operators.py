@@ -24,7 +24,9 @@ def brute_rank(rows, dense):
     return out
 
 
-def test_rank_matches_brute_force_with_ties_and_nulls(spark):
+def test_rank_matches_brute_force_with_ties_and_nulls(spark, monkeypatch):
+    import fleetgold.operators.ranking as ranking
+    monkeypatch.setattr(ranking, "IN_MEMORY_GROUP", 10)  # force slice ranking
     rnd = random.Random(7)
     rows = [(i, rnd.choice(["a", "b", "c"]), rnd.choice([None, 1, 2, 2, 3, 5, 5, 5, 8]))
             for i in range(300)]
@@ -37,7 +39,9 @@ def test_rank_matches_brute_force_with_ties_and_nulls(spark):
         assert got == brute_rank(flat, dense)
 
 
-def test_rank_agrees_with_window_rank(spark):
+def test_rank_agrees_with_window_rank(spark, monkeypatch):
+    import fleetgold.operators.ranking as ranking
+    monkeypatch.setattr(ranking, "IN_MEMORY_GROUP", 10)  # force slice ranking
     df = spark.range(0, 2000).select(F.col("id").alias("k"), (F.col("id") % 17).alias("v"))
     got = rank_desc(df, "v", "r", slices=5)
     exp = df.withColumn("e", F.rank().over(Window.orderBy(F.desc("v"))))
@@ -120,3 +124,12 @@ def test_in_memory_and_sliced_percentiles_agree(spark, monkeypatch):
     sliced = {r.g: (r._p0, r._p1, r._p2)
               for r in ranking.exact_percentiles(df, "v", qs, ["g"]).collect()}
     assert small == sliced
+
+
+def test_rank_by_window_matches_brute_force(spark):
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice(["a", "b"]), rnd.choice([None, 1, 2, 2, 7])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k long, g string, v long")
+    for dense in (False, True):
+        got = {r.k: r.r for r in rank_desc(df, "v", "r", ["g"], dense).collect()}
+        assert got == brute_rank(rows, dense)
