@@ -27,6 +27,8 @@ from fleetgold.sources.catalog import file_catalog
 BATCH = "_batch"
 CHANGES = "changes"
 BASE = "base"
+# State partitions merged into one change file per micro-batch.
+FILES_PER_BATCH_DIVISOR = 16
 
 
 def run_upsert_stream(stream: DataFrame, keys: Sequence[str | Column], aggs: Sequence[Column],
@@ -41,7 +43,10 @@ def run_upsert_stream(stream: DataFrame, keys: Sequence[str | Column], aggs: Seq
     state = stream.groupBy(*keys).agg(*aggs)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (finalize(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        # Changed keys are a fraction of the state; merge neighbouring state
+        # partitions so a micro-batch does not leave one small file each.
+        files = max(1, batch.rdd.getNumPartitions() // FILES_PER_BATCH_DIVISOR)
+        (finalize(batch).withColumn(BATCH, F.lit(batch_id).cast("long")).coalesce(files)
          .write.mode("append").parquet(f"{target}/{CHANGES}"))
 
     writer = (state.writeStream.outputMode("update").foreachBatch(write_batch)
