@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from fleetgold.llm.gru import BiGRU, _sigmoid, vocabulary, windows_of
 from fleetgold.llm.sampling import in_fold, sample_texts
-from fleetgold.llm.text import BYTE_VALUES, blocks, fold_ascii, words_of
+from fleetgold.llm.text import BYTE_VALUES, blocks, fold_ascii, ranges, words_of
 
 #: Documents of each label that the network learns from, at most.
-SAMPLE = 1000
+SAMPLE = 2000
 _FOLD = fold_ascii()
 
 
@@ -42,11 +42,36 @@ def document_logits(net: BiGRU, texts: pa.Array) -> np.ndarray:
     return np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(texts))))
 
 
-def train(texts: list[str], toxic: np.ndarray, steps: int = 320, batch: int = 64, rate: float = 0.01) -> BiGRU:
+def _surprise(slot: np.ndarray, text: np.ndarray, toxic: np.ndarray, slots: int) -> np.ndarray:
+    """By how many standard deviations, beyond three, each slot is found in
+    more (or fewer) toxic texts than its share of all texts would give."""
+    pairs = np.unique(text * slots + slot)
+    text, slot = pairs // slots, pairs % slots
+    seen, share = np.bincount(slot, minlength=slots), toxic.mean()
+    off = np.bincount(slot, toxic[text], slots) - seen * share
+    off /= np.sqrt(np.maximum(seen, 1) * share * (1 - share))
+    return np.sign(off) * np.clip(np.abs(off) - 3, 0, 6)
+
+
+def _start(net: BiGRU, texts: pa.Array, toxic: np.ndarray) -> None:
+    """Let the first number of each word and character run say how much more
+    often toxic texts have it, so that training starts at telling windows."""
+    words = words_of(texts)
+    v, word = vocabulary(words, _FOLD, BYTE_VALUES, net.word_slots, net.gram_slots)
+    text = np.repeat(np.arange(len(texts)), words.counts)
+    net.p["E"][:, 0] = _surprise(v.word[word], text, toxic, net.word_slots)
+    pairs = np.unique(text * len(v.word) + word)
+    text, word = pairs // max(1, len(v.word)), pairs % max(1, len(v.word))
+    size = np.diff(v.first)[word]
+    net.p["C"][:, 0] = _surprise(v.grams[ranges(v.first[word], size)], np.repeat(text, size), toxic, net.gram_slots)
+
+
+def train(texts: list[str], toxic: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.01) -> BiGRU:
     """Learn from whole documents: of each, the window that now scores highest."""
     net, rng = BiGRU(), np.random.default_rng(3)
     moment = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in net.p.items()}
     column, order = pa.array(texts, pa.string()), np.zeros(0, np.int64)
+    _start(net, column, toxic)
     for step in range(1, steps + 1):
         if len(order) < min(batch, len(texts)):
             order = rng.permutation(len(texts))
