@@ -38,9 +38,9 @@ def grams(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     spread = np.full(len(data) + len(size) * (order + 1), EDGE, np.uint8)
     text = np.repeat(np.arange(len(size)), size)
     spread[np.arange(len(data)) + text * (order + 1) + order] = _FOLD[data]
-    wide, out = spread.astype(np.uint64), np.zeros(len(spread), np.uint64)
-    for back in range(order + 1):
-        out[back:] |= wide[:len(wide) - back] << np.uint64(8 * back)
+    out = spread.astype(np.uint64)
+    for back in range(1, order + 1):
+        out[back:] |= spread[:-back].astype(np.uint64) << np.uint64(8 * back)
     inside = np.ones(len(spread), bool)
     inside[(offsets[:-1] + np.arange(len(size)) * (order + 1))[:, None] + np.arange(order)] = False
     return out[inside], size + 1
@@ -111,7 +111,7 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def learn(texts: DataFrame, nodes: int = NODES) -> Trie:
     """The trie of all rows of ``texts`` (column ``text``; null is empty)."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, max_bytes=16 << 20):
+        for block in blocks(batches, max_bytes=6 << 20):
             gram, n = _distinct(grams(block.column("text"))[0])
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
@@ -138,9 +138,12 @@ def learn(texts: DataFrame, nodes: int = NODES) -> Trie:
 def text_log10(trie: Trie, texts: pa.Array) -> np.ndarray:
     """The log10 probability of each whole text, its end included."""
     gram, n = grams(texts)
-    order = np.argsort(gram)
-    gram = gram[order]
-    new = np.append(True, gram[1:] != gram[:-1])
     cost = np.empty(len(gram))
-    cost[order] = trie.log10(gram[new])[np.cumsum(new) - 1]
+    # A gram has 48 bits, so that one sort can carry places in a stretch of 2**16.
+    for at in range(0, len(gram), 1 << 16):
+        stretch = gram[at:at + (1 << 16)]
+        keys = np.sort(stretch << np.uint64(16) | np.arange(len(stretch), dtype=np.uint64))
+        own = keys >> np.uint64(16)
+        new = np.append(True, own[1:] != own[:-1])
+        cost[at + (keys & np.uint64(0xFFFF)).astype(np.int64)] = trie.log10(own[new])[np.cumsum(new) - 1]
     return np.add.reduceat(cost, np.cumsum(n) - n)
