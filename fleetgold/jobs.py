@@ -1,13 +1,15 @@
 """Runnable queries: each takes a Spark session and the folder holding the
-input tables and returns a lazy DataFrame.
+input tables and returns a DataFrame.
 
 ``Inputs`` wires the readers to the transforms once per call, so a query that
 needs the vessel-year catch or the lender segments builds them from the same
-scans. Nothing here collects data; callers write or count the result.
+scans. A roll-up that a query uses more than once is stored in the shared
+checkpoint folder and read from there.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgold import pipeline
 from fleetgold.config import DEFAULT, FleetParams
 from fleetgold.plans import audits, gold, registry, reports, staging
-from fleetgold.runtime import run_folder
+from fleetgold.runtime import materialize, run_folder
 from fleetgold.sources import InputTables, selection
 
 
@@ -48,6 +50,11 @@ class Inputs:
     def catch(self) -> DataFrame:
         return staging.catch_agg(self.landings, self.vessels, self.params)
 
+    @cached_property
+    def stored_catch(self) -> DataFrame:
+        """The catch roll-up for queries that use it more than once."""
+        return materialize(self.catch, run_folder(self.spark, "catch_agg"))
+
     @cached_property
     def fin(self) -> DataFrame:
         return staging.finstat_clean(self.tables.financials(), self.params)
@@ -66,7 +73,7 @@ class Inputs:
 
     @cached_property
     def peers(self) -> DataFrame:
-        return staging.ref_groups(self.catch, self.params)
+        return staging.ref_groups(self.stored_catch, self.params)
 
     @cached_property
     def ais(self) -> DataFrame:
@@ -83,7 +90,7 @@ class Inputs:
 
     @cached_property
     def portfolio(self) -> DataFrame:
-        return gold.portfolio_vessel(self.owned_registry, self.catch, self.ais, self.live,
+        return gold.portfolio_vessel(self.owned_registry, self.stored_catch, self.ais, self.live,
                                      self.crosswalk, self.fin, self.banks, self.peers,
                                      self.events, self.params)
 
@@ -92,6 +99,12 @@ class Inputs:
         return gold.capacity_utilization(self.panel)
 
 
+#: For queries about the current catch year alone, or with the one before it:
+#: no other year of landings is read.
+CURRENT = replace(DEFAULT, catch_years=(DEFAULT.current_year, DEFAULT.current_year))
+RECENT = replace(DEFAULT, catch_years=(DEFAULT.prior_year, DEFAULT.current_year))
+
+
 # ---------------------------------------------------------------------------
 # Intermediate tables
 
@@ -123,12 +136,12 @@ def catch_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ref_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact peer benchmarks per length group and gear over owned 2024 catch."""
-    return Inputs(spark, tables_dir).peers
+    return Inputs(spark, tables_dir, CURRENT).peers
 
 
 def ref_groups_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peer quartiles from mergeable sketches, for very large peer groups."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, CURRENT)
     return staging.ref_groups_approx(i.catch, i.params)
 
 
@@ -142,35 +155,36 @@ def callsign_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned vessel-year catch with AIS activity, accounts, position and lender segment."""
-    return Inputs(spark, tables_dir).panel
+    return materialize(Inputs(spark, tables_dir).panel, run_folder(spark, "fleet_panel"))
 
 
 def capacity_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessel counts and averages per year, length group and gear, ordered."""
-    return Inputs(spark, tables_dir).capacity
+    table = materialize(Inputs(spark, tables_dir).capacity, run_folder(spark, "capacity_utilization"))
+    return table.orderBy(*gold.capacity_order())
 
 
 def portfolio_vessel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every owned registry vessel with catch, KPIs, accounts, liens, peers and events."""
-    return Inputs(spark, tables_dir).portfolio
+    return Inputs(spark, tables_dir, RECENT).portfolio
 
 
 def vessel_current_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned vessels with 2024 and 2023 catch and catch growth."""
-    i = Inputs(spark, tables_dir)
-    return gold.vessel_current_prior(i.owned_registry, i.catch, i.fin, i.params)
+    i = Inputs(spark, tables_dir, RECENT)
+    return gold.vessel_current_prior(i.owned_registry, i.stored_catch, i.fin, i.params)
 
 
 def vessel_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned vessels: age, catch per company AIS day, value per tonne."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, CURRENT)
     return gold.vessel_kpis(i.owned_registry, i.catch, i.ais, i.params)
 
 
 def vessel_peer_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned vessels with 2024 catch against their peer benchmarks."""
-    i = Inputs(spark, tables_dir)
-    return gold.vessel_peer_compare(i.owned_registry, i.catch, i.peers, i.params)
+    i = Inputs(spark, tables_dir, CURRENT)
+    return gold.vessel_peer_compare(i.owned_registry, i.stored_catch, i.peers, i.params)
 
 
 def vessel_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,19 +242,19 @@ def landings_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_vessels_by_catch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three largest 2024 catches per length group."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, CURRENT)
     return reports.top_vessels_by_catch(i.catch, i.params)
 
 
 def peer_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned 2024 rows placed below, within or above their peer quartiles."""
-    i = Inputs(spark, tables_dir)
-    return reports.peer_band(i.catch, i.peers, i.params)
+    i = Inputs(spark, tables_dir, CURRENT)
+    return reports.peer_band(i.stored_catch, i.peers, i.params)
 
 
 def lapsed_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels with 2023 catch and none in 2024."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, RECENT)
     return reports.lapsed_vessels(i.catch, i.params)
 
 
@@ -280,7 +294,7 @@ def owner_bank_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def owner_portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owner: fleet size and length, 2024 catch, lender segment."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, CURRENT)
     return reports.owner_portfolio_summary(i.registry, i.catch, i.banks, i.params)
 
 
@@ -297,20 +311,20 @@ def other_lender_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lender_catch_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lender: debtor companies and the 2024 catch of their vessels."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, CURRENT)
     return reports.lender_catch_exposure(staging.lien_holders(i.tables.liens(), i.params),
                                          i.catch, i.params)
 
 
 def segment_by_length_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned 2024 vessels per length group and lender segment."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, CURRENT)
     return reports.segment_by_length_group(i.catch, i.banks, i.params)
 
 
 def focal_portfolio_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned vessels whose owner has a focal lien, with 2024 catch."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, CURRENT)
     return reports.focal_portfolio_vessels(i.registry, i.catch, i.banks, i.params)
 
 
@@ -348,7 +362,7 @@ def ais_activity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def owned_vessels_without_catch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned vessels without a 2024 catch row under their owner."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs(spark, tables_dir, CURRENT)
     return reports.owned_vessels_without_catch(i.registry, i.catch, i.params)
 
 

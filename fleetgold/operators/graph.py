@@ -44,14 +44,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     cur = (edges.where(F.col("src") != F.col("dst"))
            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
            .distinct())
+    last = None
     for i in range(max_rounds):
         nxt = _small_star(_large_star(cur))
         if (i + 1) % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
-        # Converged when the edge set no longer changes.
-        changed = (nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count())
-        cur = nxt
-        if changed == 0:
+        # Converged when the edge set no longer changes; compared in full only
+        # once its size and checksum stay the same.
+        state = nxt.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        same = state == last and nxt.exceptAll(cur).isEmpty() and cur.exceptAll(nxt).isEmpty()
+        cur, last = nxt, state
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -26,13 +26,17 @@ LIEN_DOC = T.StructType([
     T.StructField("krav", T.StructType([
         T.StructField("belop", T.ArrayType(T.StructType([T.StructField("belop", _S)]))),
     ])),
-    T.StructField("roller", T.ArrayType(ROLE)),
+    T.StructField("roller", T.ArrayType(_S)),
 ])
 
 
 def malformed_json(text: Column) -> Column:
     """True when the text is present but is not a JSON document."""
-    return text.isNotNull() & F.get_json_object(text, "$").isNull()
+    # In brackets, text after the document makes a second element or no array;
+    # the strict parser refuses single quotes.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    valid = F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1)
+    return text.isNotNull() & ~F.coalesce(valid, F.lit(False))
 
 
 def fail_on_malformed(liens: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def fail_on_malformed(liens: DataFrame) -> DataFrame:
 def amount_from_text(text: Column) -> Column:
     """Numeric text (or a JSON number's text) as a whole ``bigint``, rounded
     half away from zero; NULL when absent or not a number."""
-    return F.round(text.try_cast(T.DecimalType(38, 6)), 0).try_cast("long")
+    return F.round(text.try_cast(T.DecimalType(38, 18)), 0).try_cast("long")
 
 
 def parse_liens(liens: DataFrame) -> DataFrame:
@@ -68,7 +72,9 @@ def holder_rows(parsed: DataFrame, params: FleetParams) -> DataFrame:
     ``holder_name``, ``holder_id``.
     """
     keep = [c for c in parsed.columns if c not in ("doc", "full_json")]
-    roles = parsed.select(*keep, F.explode(F.col("doc.roller")).alias("role"))
+    # Each entry is parsed by itself: one that is not an object costs no other.
+    roles = parsed.select(*keep, F.explode(F.col("doc.roller")).alias("entry")) \
+        .select(*keep, F.from_json("entry", ROLE).alias("role"))
     rights = roles.where(F.col("role.rollegruppetype") == params.rights_role)
     return rights.select(
         *keep,

@@ -104,7 +104,7 @@ def gold_build(spark: SparkSession, tables_dir: str, out_dir: str,
         publish("fleet_panel", lazy["fleet_panel"])
     if "capacity_utilization" in wanted:
         if "fleet_panel" in wanted:
-            written = spark.read.parquet(f"{out_dir.rstrip('/')}/fleet_panel/version={version}")
+            written = spark.read.parquet(sinks.table_path(out_dir, "fleet_panel", version))
             publish("capacity_utilization", gold.capacity_utilization(written))
         else:
             publish("capacity_utilization", lazy["capacity_utilization"])
@@ -133,7 +133,7 @@ def run_manifest(spark: SparkSession, tables_dir: str, out_dir: str,
     the manifest under the run date; returns the manifest stored for it."""
     run_time = run_time or utc_now()
     tables = InputTables(spark, tables_dir, locations)
-    m = manifest(gold_tables(spark, tables, params), run_time)
+    m = manifest(gold_tables(spark, tables, params, work=run_folder(spark, "run_manifest")), run_time)
     run_date = run_time.astimezone(timezone.utc).date().isoformat()
     sinks.write_manifest(m, out_dir, run_date, sinks.new_version(run_time))
     return stored_manifest(spark, out_dir, run_date)

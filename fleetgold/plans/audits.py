@@ -103,8 +103,8 @@ def lien_json_check(liens: DataFrame, rights_role: str = "rollegruppe.rett") ->
     roles_text = F.get_json_object(text, "$.roller")
     is_list = F.coalesce(F.substring(F.ltrim(roles_text), 1, 1) == "[", F.lit(False))
     roles = doc["roller"]
-    has_rights = F.exists(roles, lambda r: F.coalesce(r["rollegruppetype"] == rights_role,
-                                                      F.lit(False)))
+    has_rights = F.exists(roles, lambda r: F.coalesce(
+        F.get_json_object(r, "$.rollegruppetype") == rights_role, F.lit(False)))
     raw_amount = F.get(doc["krav"]["belop"], 0)["belop"]
     bad = malformed_json(text)
     ok_doc = text.isNotNull() & ~bad

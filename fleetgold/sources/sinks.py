@@ -1,7 +1,7 @@
 """Publishing tables without ever deleting earlier output.
 
-A published table is a series of versions, ``<out>/<table>/version=<v>/``.
-Each write goes to a new version folder; nothing is overwritten or removed.
+Each run has a folder of its own, ``<out>/runs/<version>/<table>/``, so no
+table's folder ever holds rows of two runs. Each write goes to a new folder; nothing is overwritten or removed.
 The run manifest, written last under ``<out>/manifest/run_date=<D>/version=<v>/``,
 is the commit record: readers take, for each table, the version named by the
 newest manifest, so a run stopped half way is invisible and a rerun on the same
@@ -32,6 +32,10 @@ def new_version(run_time: datetime) -> str:
     return f"{time.time_ns():020d}-{run_time:%Y%m%dT%H%M%SZ}"
 
 
+def table_path(out_dir: str, table: str, version: str) -> str:
+    return f"{out_dir.rstrip('/')}/runs/{version}/{table}"
+
+
 def publish(df: DataFrame, out_dir: str, table: str, version: str) -> int:
     """Write ``df`` as a new version of ``table``; returns rows written.
 
@@ -41,7 +45,7 @@ def publish(df: DataFrame, out_dir: str, table: str, version: str) -> int:
     obs = Observation(f"rows_{table}")
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
        .write.mode("errorifexists").option("compression", "snappy")
-       .parquet(f"{out_dir.rstrip('/')}/{table}/version={version}"))
+       .parquet(table_path(out_dir, table, version)))
     return int(obs.get["rows"])
 
 
@@ -71,4 +75,4 @@ def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
             .agg(F.max("version").alias("v")).collect())
     if not rows or rows[0]["v"] is None:
         raise FileNotFoundError(f"no committed version of {table} under {out_dir}")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{table}/version={rows[0]['v']}")
+    return spark.read.parquet(table_path(out_dir, table, rows[0]["v"]))

@@ -16,6 +16,7 @@ result exactly as the rules say and arrival order never matters.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,9 @@ from fleetgold.sources.catalog import file_catalog
 BATCH = "_batch"
 CHANGES = "changes"
 BASE = "base"
-# State partitions merged into one change file per micro-batch.
+# Written once a base is complete; a base without it is never read.
+COMMITTED = "committed"
+# State partitions per change file of a micro-batch.
 FILES_PER_BATCH_DIVISOR = 16
 
 
@@ -43,10 +46,10 @@ def run_upsert_stream(stream: DataFrame, keys: Sequence[str | Column], aggs: Seq
     state = stream.groupBy(*keys).agg(*aggs)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Changed keys are a fraction of the state; merge neighbouring state
-        # partitions so a micro-batch does not leave one small file each.
+        # Changed keys are a fraction of the state; they are dealt to fewer
+        # files by a shuffle, which leaves the state one task a partition.
         files = max(1, batch.rdd.getNumPartitions() // FILES_PER_BATCH_DIVISOR)
-        (finalize(batch).withColumn(BATCH, F.lit(batch_id).cast("long")).coalesce(files)
+        (finalize(batch).withColumn(BATCH, F.lit(batch_id).cast("long")).repartition(files)
          .write.mode("append").parquet(f"{target}/{CHANGES}"))
 
     writer = (state.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -61,14 +64,14 @@ def run_upsert_stream(stream: DataFrame, keys: Sequence[str | Column], aggs: Seq
 def _newest_base(spark: SparkSession, target: str) -> tuple[str | None, int]:
     """Folder and batch id of the newest compacted base, if any."""
     try:
-        names = (file_catalog(spark, target).where(F.col("name").startswith(f"{BASE}="))
+        names = (file_catalog(spark, target).where(F.col("name").startswith(f"{COMMITTED}="))
                  .select("name").collect())
     except AnalysisException:
         return None, -1
     if not names:
         return None, -1
-    newest = max(int(r["name"].split("=", 1)[1]) for r in names)
-    return f"{target}/{BASE}={newest}", newest
+    newest, name = max((int(n.split("-")[0]), n) for n in (r["name"].split("=", 1)[1] for r in names))
+    return f"{target}/{BASE}={name}", newest
 
 
 def _current(spark: SparkSession, target: str, keys: Sequence[str],
@@ -102,6 +105,8 @@ def compact_upserted(spark: SparkSession, target: str, keys: Sequence[str],
     newest = current.agg(F.max(BATCH)).collect()[0][0]
     if newest is None or newest <= base_batch:
         return None
-    path = f"{target}/{BASE}={newest}"
+    name = f"{newest}-{uuid.uuid4().hex[:8]}"  # a stopped run's folder is left as it is
+    path = f"{target}/{BASE}={name}"
     current.write.mode("errorifexists").parquet(path)
+    spark.range(1).coalesce(1).write.mode("errorifexists").parquet(f"{target}/{COMMITTED}={name}")
     return path

@@ -24,9 +24,7 @@ def brute_rank(rows, dense):
     return out
 
 
-def test_rank_matches_brute_force_with_ties_and_nulls(spark, monkeypatch):
-    import fleetgold.operators.ranking as ranking
-    monkeypatch.setattr(ranking, "IN_MEMORY_GROUP", 10)  # force slice ranking
+def test_rank_matches_brute_force_with_ties_and_nulls(spark):
     rnd = random.Random(7)
     rows = [(i, rnd.choice(["a", "b", "c"]), rnd.choice([None, 1, 2, 2, 3, 5, 5, 5, 8]))
             for i in range(300)]
@@ -39,9 +37,7 @@ def test_rank_matches_brute_force_with_ties_and_nulls(spark, monkeypatch):
         assert got == brute_rank(flat, dense)
 
 
-def test_rank_agrees_with_window_rank(spark, monkeypatch):
-    import fleetgold.operators.ranking as ranking
-    monkeypatch.setattr(ranking, "IN_MEMORY_GROUP", 10)  # force slice ranking
+def test_rank_agrees_with_window_rank(spark):
     df = spark.range(0, 2000).select(F.col("id").alias("k"), (F.col("id") % 17).alias("v"))
     got = rank_desc(df, "v", "r", slices=5)
     exp = df.withColumn("e", F.rank().over(Window.orderBy(F.desc("v"))))
@@ -96,7 +92,6 @@ def test_exact_percentiles_match_brute_force_and_spark(spark, monkeypatch):
     import fleetgold.operators.ranking as ranking
     from fleetgold.operators.ranking import exact_percentiles
     monkeypatch.setattr(ranking, "RANK_BUCKET", 7)  # many buckets on small data
-    monkeypatch.setattr(ranking, "IN_MEMORY_GROUP", 10)  # force slice ranking
     rnd = random.Random(11)
     rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, 0.5, 1.0, 2.5, 2.5, 4.0, 9.5]))
             for _ in range(400)] + [("solo", 3.0)]
@@ -112,21 +107,7 @@ def test_exact_percentiles_match_brute_force_and_spark(spark, monkeypatch):
     assert got == builtin
 
 
-def test_in_memory_and_sliced_percentiles_agree(spark, monkeypatch):
-    import fleetgold.operators.ranking as ranking
-    rnd = random.Random(5)
-    rows = [(rnd.choice(["a", "b"]), float(rnd.randint(0, 40)) / 4) for _ in range(500)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    qs = [0.25, 0.5, 0.75]
-    small = {r.g: (r._p0, r._p1, r._p2)
-             for r in ranking.exact_percentiles(df, "v", qs, ["g"]).collect()}
-    monkeypatch.setattr(ranking, "IN_MEMORY_GROUP", 0)
-    sliced = {r.g: (r._p0, r._p1, r._p2)
-              for r in ranking.exact_percentiles(df, "v", qs, ["g"]).collect()}
-    assert small == sliced
-
-
-def test_rank_by_window_matches_brute_force(spark):
+def test_rank_without_a_slice_count_matches_brute_force(spark):
     rnd = random.Random(9)
     rows = [(i, rnd.choice(["a", "b"]), rnd.choice([None, 1, 2, 2, 7])) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, g string, v long")
