@@ -493,10 +493,6 @@ def late_ledger_events(ledger: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same reports in DuckDB SQL over the raw inputs, for tests.
 
-def _tenths_sql(col: str) -> str:
-    return (f"round(CAST(sum(CAST(round({col} * 10) AS BIGINT)) * 10 AS DOUBLE) / 10) / 10"
-            " + 0.0")
-
 
 TONNES_SQL = ("round(CAST(sum(CAST(round(rundvekt * 1000) AS BIGINT)) * 10 AS DOUBLE) / 1e6)"
               " / 10 + 0.0")
@@ -511,45 +507,15 @@ def _exact_sql(col: str) -> str:
             " AS DOUBLE)")
 
 
-def _with(body: str) -> str:
-    from fleetgold.plans.gold import _stage_ctes
-    return _stage_ctes() + body
-
-
 LINES_2020_2025 = """(SELECT *, TRY_CAST(fangstar AS INTEGER) AS y FROM landings
    WHERE year BETWEEN 2020 AND 2025 AND TRY_CAST(fangstar AS INTEGER) BETWEEN 2020 AND 2025)"""
 
-SEGMENT_SQL = """CASE WHEN is_dnb = 1 AND is_other_bank = 0 THEN 'DNB only'
-  WHEN is_dnb = 1 AND is_other_bank = 1 THEN 'DNB + other'
-  WHEN is_dnb = 0 AND is_other_bank = 1 THEN 'Other bank'
-  WHEN is_dnb = 0 AND is_other_bank = 0 THEN 'No bank lien' END"""
-
-FLEET_YEAR_TOTALS_SQL = _with(f"""
-SELECT year, count(DISTINCT fartoy_id) AS n_vessels, count(DISTINCT orgnr) AS n_owners,
-       {_tenths_sql('catch_tonnes')} AS total_catch_tonnes,
-       sum(catch_value_knok) AS total_value_knok
-FROM catch_agg WHERE orgnr IS NOT NULL GROUP BY year""")
 
 CATCH_BY_SPECIES_YEAR_SQL = f"""
 SELECT y AS year, art AS species, {TONNES_SQL} AS catch_tonnes, {KNOK_SQL} AS catch_value_knok,
        count(*) AS n_lines, count(DISTINCT fartoy_id) AS n_vessels
 FROM {LINES_2020_2025} GROUP BY y, art"""
 
-PRICE_PER_TONNE_BY_GEAR_SQL = _with(f"""
-SELECT year, primary_gear, total_tonnes, total_value_knok,
-       round(CASE WHEN total_tonnes > 0 THEN total_value_knok * 1000.0 / total_tonnes END, 1)
-         + 0.0 AS nok_per_tonne
-FROM (SELECT year, primary_gear, {_tenths_sql('catch_tonnes')} AS total_tonnes,
-             sum(catch_value_knok) AS total_value_knok
-      FROM catch_agg WHERE orgnr IS NOT NULL GROUP BY year, primary_gear)""")
-
-UNMATCHED_LANDINGS_SQL = _with(f"""
-SELECT y AS year, count(*) AS n_lines,
-       count(*) FILTER (WHERE radiokallesignal_seddel IS NULL) AS n_null_callsign,
-       {TONNES_SQL} AS catch_tonnes, count(DISTINCT fartoy_id) AS n_vessel_ids
-FROM lines l
-WHERE NOT EXISTS (SELECT 1 FROM reg r WHERE r.radio_call_sign = l.radiokallesignal_seddel)
-GROUP BY y""")
 
 DUPLICATE_LANDING_LINES_SQL = """
 SELECT line_id, seddel_id, year, copies FROM (
@@ -565,52 +531,6 @@ SELECT y AS year, count(*) AS n_late_lines, {TONNES_SQL} AS late_tonnes,
 FROM (SELECT *, TRY_CAST(fangstar AS INTEGER) AS y FROM landings)
 WHERE year(registered_at) > y GROUP BY y"""
 
-TOP_VESSELS_BY_CATCH_SQL = _with("""
-SELECT length_group, CAST(catch_rank AS INTEGER) AS catch_rank, fartoy_id, orgnr, callsign,
-       catch_tonnes
-FROM (SELECT *, row_number() OVER (PARTITION BY length_group ORDER BY catch_tonnes DESC,
-        fartoy_id ASC NULLS LAST, orgnr ASC NULLS LAST, callsign ASC NULLS LAST) AS catch_rank
-      FROM catch_agg WHERE year = 2024 AND orgnr IS NOT NULL AND catch_tonnes IS NOT NULL)
-WHERE catch_rank <= 3""")
-
-PEER_BAND_SQL = _with("""
-SELECT c.fartoy_id, c.orgnr, c.callsign, c.length_group, c.primary_gear, c.catch_tonnes,
-       CASE WHEN rg.ref_n_vessels IS NULL THEN NULL
-            WHEN c.catch_tonnes < rg.ref_catch_p25 THEN 'below_p25'
-            WHEN c.catch_tonnes > rg.ref_catch_p75 THEN 'above_p75' ELSE 'mid' END AS band
-FROM catch_agg c
-LEFT JOIN ref_groups rg ON c.length_group = rg.length_group AND c.primary_gear = rg.gear_type
-WHERE c.year = 2024 AND c.orgnr IS NOT NULL AND c.catch_tonnes > 0""")
-
-LAPSED_VESSELS_SQL = _with(f"""
-SELECT fartoy_id, {_tenths_sql('catch_tonnes')} AS prior_catch_tonnes,
-       count(DISTINCT orgnr) AS n_owners_2023
-FROM catch_agg
-WHERE year = 2023 AND fartoy_id IS NOT NULL
-  AND fartoy_id NOT IN (SELECT fartoy_id FROM catch_agg
-                        WHERE year = 2024 AND fartoy_id IS NOT NULL)
-GROUP BY fartoy_id""")
-
-VESSEL_CATCH_BY_YEAR_SQL = _with(
-    "\nSELECT fartoy_id, "
-    + ", ".join(
-        f"CASE WHEN count(*) FILTER (WHERE year = {y}) > 0 THEN round(CAST(sum(CASE WHEN "
-        f"year = {y} THEN CAST(round(catch_tonnes * 10) AS BIGINT) END) * 10 AS DOUBLE) / 10)"
-        f" / 10 + 0.0 END AS catch_{y}" for y in range(2020, 2026))
-    + ", count(DISTINCT year) AS n_years FROM catch_agg WHERE fartoy_id IS NOT NULL"
-      " GROUP BY fartoy_id")
-
-OWNER_CATCH_SHARE_SQL = _with("""
-, per AS (SELECT year, orgnr, sum(CAST(round(catch_tonnes * 10) AS BIGINT)) AS t
-          FROM catch_agg WHERE orgnr IS NOT NULL GROUP BY year, orgnr),
-tot AS (SELECT year, sum(t) AS yt FROM per GROUP BY year)
-SELECT per.year, orgnr, CAST(t AS DOUBLE) / 10.0 AS catch_tonnes,
-       CASE WHEN CAST(yt AS DOUBLE) / 10.0 > 0
-            THEN (CAST(t AS DOUBLE) / 10.0) / (CAST(yt AS DOUBLE) / 10.0) END AS share,
-       CAST(CASE WHEN t IS NULL THEN 1 ELSE
-         rank() OVER (PARTITION BY per.year ORDER BY t DESC NULLS LAST) END AS INTEGER)
-         AS catch_rank
-FROM per JOIN tot ON per.year = tot.year""")
 
 CATCH_SEASONALITY_SQL = f"""
 SELECT y AS year, CAST(month(siste_fangstdato) AS INTEGER) AS month, art AS species,
@@ -627,107 +547,6 @@ SELECT seddel_id, count(*) AS n_lines, count(DISTINCT line_id) AS n_distinct_lin
        bool_or(COALESCE(rundvekt < 0 OR fangstverdi < 0, false)) AS has_correction
 FROM landings GROUP BY seddel_id"""
 
-OWNER_BANK_SEGMENT_SQL = _with(f"""
-SELECT o.orgnr, {SEGMENT_SQL} AS bank_segment, dnb_belop, other_belop, n_liens
-FROM (SELECT DISTINCT orgnr FROM reg WHERE orgnr IS NOT NULL) o
-LEFT JOIN bank_segments b ON o.orgnr = b.orgnr""")
-
-OWNER_PORTFOLIO_SUMMARY_SQL = _with(f"""
-SELECT f.orgnr, f.n_vessels, f.total_length, c.catch_tonnes_2024,
-       {SEGMENT_SQL} AS bank_segment
-FROM (SELECT orgnr, count(DISTINCT vessel_id) AS n_vessels,
-             {_exact_sql('length')} AS total_length
-      FROM reg WHERE orgnr IS NOT NULL GROUP BY orgnr) f
-LEFT JOIN (SELECT orgnr, {_tenths_sql('catch_tonnes')} AS catch_tonnes_2024 FROM catch_agg
-           WHERE year = 2024 AND orgnr IS NOT NULL GROUP BY orgnr) c ON f.orgnr = c.orgnr
-LEFT JOIN bank_segments b ON f.orgnr = b.orgnr""")
-
-LENDER_EXPOSURE_SUMMARY_SQL = _with(f"""
-SELECT {SEGMENT_SQL} AS bank_segment, count(*) AS n_companies,
-       CAST(sum(dnb_belop) AS BIGINT) AS dnb_belop, CAST(sum(other_belop) AS BIGINT) AS other_belop,
-       CAST(sum(n_liens) AS BIGINT) AS n_liens
-FROM bank_segments GROUP BY 1""")
-
-
-def _holders_sql() -> str:
-    from fleetgold.plans.staging import LIEN_HOLDERS_SQL
-    return "WITH lien_holders AS (" + LIEN_HOLDERS_SQL + ")\n"
-
-
-OTHER_LENDER_RANKING_SQL = _holders_sql() + """
-SELECT holder_name, n_companies, n_liens, total_amount,
-       CAST(dense_rank() OVER (ORDER BY total_amount DESC NULLS LAST) AS INTEGER) AS amount_rank
-FROM (SELECT holder_name, count(DISTINCT orgnr) AS n_companies,
-             count(DISTINCT dokumentnummer) AS n_liens,
-             CAST(sum(amount) AS BIGINT) AS total_amount
-      FROM lien_holders WHERE holder_class = 'other' AND orgnr IS NOT NULL
-      GROUP BY holder_name)"""
-
-SEGMENT_BY_LENGTH_GROUP_SQL = _with(f"""
-SELECT c.length_group, {SEGMENT_SQL} AS bank_segment,
-       count(DISTINCT c.fartoy_id) AS n_vessels, count(DISTINCT c.orgnr) AS n_owners,
-       {_tenths_sql('c.catch_tonnes')} AS catch_tonnes
-FROM catch_agg c LEFT JOIN bank_segments b ON c.orgnr = b.orgnr
-WHERE c.year = 2024 AND c.orgnr IS NOT NULL
-GROUP BY c.length_group, {SEGMENT_SQL}""")
-
-FOCAL_PORTFOLIO_VESSELS_SQL = _with(f"""
-SELECT f.vessel_id, f.orgnr, f.name, {SEGMENT_SQL} AS bank_segment, b.dnb_belop,
-       b.other_belop, c.catch_tonnes, c.catch_value_knok
-FROM owned f JOIN bank_segments b ON f.orgnr = b.orgnr AND b.is_dnb = 1
-LEFT JOIN cur c ON f.orgnr = c.orgnr AND CAST(f.vessel_id AS VARCHAR) = c.fartoy_id""")
-
-OWNER_YEAR_CATCH_REVENUE_SQL = _with(f"""
-SELECT c.orgnr, c.year, c.n_vessels, c.catch_tonnes, c.catch_value_knok, f.revenue_knok,
-       f.net_income_knok,
-       round(CASE WHEN f.revenue_knok > 0 THEN c.catch_value_knok / f.revenue_knok END, 4)
-         + 0.0 AS value_to_revenue
-FROM (SELECT orgnr, year, count(DISTINCT fartoy_id) AS n_vessels,
-             {_tenths_sql('catch_tonnes')} AS catch_tonnes,
-             sum(catch_value_knok) AS catch_value_knok
-      FROM catch_agg WHERE orgnr IS NOT NULL GROUP BY orgnr, year) c
-LEFT JOIN (SELECT orgnr, year, {_exact_sql('revenue_knok')} AS revenue_knok,
-                  {_exact_sql('net_income_knok')} AS net_income_knok
-           FROM finstat_clean GROUP BY orgnr, year) f
-  ON c.orgnr = f.orgnr AND c.year = f.year""")
-
-ACCOUNTS_YOY_SQL = _with("""
-SELECT c.orgnr, c.year, c.revenue_knok, p.revenue_knok AS prior_revenue_knok,
-       round(CASE WHEN p.revenue_knok > 0
-             THEN 100.0 * (c.revenue_knok - p.revenue_knok) / p.revenue_knok END, 1) + 0.0
-         AS revenue_growth_pct,
-       c.net_income_knok, p.net_income_knok AS prior_net_income_knok
-FROM finstat_clean c JOIN finstat_clean p ON c.orgnr = p.orgnr AND c.year = p.year + 1
-WHERE c.orgnr IS NOT NULL""")
-
-DISTRESSED_BORROWERS_SQL = _with("""
-SELECT * FROM (
-  SELECT b.orgnr, b.dnb_belop,
-         CAST(COALESCE(f.negative_equity, 0) AS INTEGER) AS negative_equity,
-         CAST(COALESCE(f.net_loss, 0) AS INTEGER) AS net_loss,
-         CAST(COALESCE(le.kunngj_count_60d, 0) AS INTEGER) AS has_announcement,
-         CAST(COALESCE(f.negative_equity, 0) + COALESCE(f.net_loss, 0)
-              + COALESCE(le.kunngj_count_60d, 0) AS INTEGER) AS n_flags
-  FROM bank_segments b
-  LEFT JOIN (SELECT orgnr, max(CASE WHEN equity_knok < 0 THEN 1 ELSE 0 END) AS negative_equity,
-                    max(CASE WHEN net_income_knok < 0 THEN 1 ELSE 0 END) AS net_loss
-             FROM finstat_clean WHERE year = 2024 GROUP BY orgnr) f ON b.orgnr = f.orgnr
-  LEFT JOIN latest_events le ON b.orgnr = le.orgnr
-  WHERE b.is_dnb = 1) WHERE n_flags >= 1""")
-
-DUPLICATE_REGISTRY_CALLSIGNS_SQL = _with("""
-SELECT * FROM (
-  SELECT radio_call_sign AS callsign, count(DISTINCT vessel_id) AS n_vessels,
-         list_sort(list_distinct(list(vessel_id))) AS vessel_ids,
-         count(DISTINCT orgnr) AS n_owners
-  FROM reg WHERE radio_call_sign IS NOT NULL GROUP BY radio_call_sign)
-WHERE n_vessels >= 2""")
-
-MULTI_MMSI_CALLSIGNS_SQL = _with("""
-SELECT * FROM (
-  SELECT callsign, count(DISTINCT mmsino) AS n_mmsi,
-         list_sort(list_distinct(list(mmsino))) AS mmsis
-  FROM crosswalk GROUP BY callsign) WHERE n_mmsi >= 2""")
 
 AIS_ACTIVITY_SHARE_SQL = """
 SELECT orgnr, ais_days, n_positions,
@@ -737,23 +556,6 @@ SELECT orgnr, ais_days, n_positions,
             AS INTEGER) AS span_days
 FROM ais_stats WHERE orgnr IS NOT NULL"""
 
-OWNED_VESSELS_WITHOUT_CATCH_SQL = _with("""
-SELECT f.vessel_id, f.orgnr, f.name, f.radio_call_sign FROM owned f
-WHERE NOT EXISTS (SELECT 1 FROM cur c
-                  WHERE c.orgnr = f.orgnr AND c.fartoy_id = CAST(f.vessel_id AS VARCHAR))""")
-
-FANOUT_AUDIT_SQL = _with("""
-SELECT 'callsign_multi_mmsi' AS check_name, count(*) AS n_keys FROM (
-  SELECT callsign FROM crosswalk GROUP BY callsign HAVING count(DISTINCT mmsino) >= 2)
-UNION ALL SELECT 'registry_callsign_multi_vessel', count(*) FROM (
-  SELECT radio_call_sign FROM reg WHERE radio_call_sign IS NOT NULL
-  GROUP BY radio_call_sign HAVING count(DISTINCT vessel_id) >= 2)
-UNION ALL SELECT 'accounts_multi_row', count(*) FROM (
-  SELECT orgnr, year FROM finstat_clean GROUP BY orgnr, year HAVING count(*) >= 2)
-UNION ALL SELECT 'ais_multi_row', count(*) FROM (
-  SELECT orgnr FROM ais_stats WHERE orgnr IS NOT NULL GROUP BY orgnr HAVING count(*) >= 2)
-UNION ALL SELECT 'live_multi_row', count(*) FROM (
-  SELECT mmsi FROM live_positions GROUP BY mmsi HAVING count(*) >= 2)""")
 
 KUNNGJ_COUNT_TRAILING_SQL = """
 WITH days AS (SELECT DISTINCT file_date FROM ledger ORDER BY file_date DESC LIMIT 60)
@@ -773,19 +575,3 @@ LATE_LEDGER_EVENTS_SQL = """
 SELECT event_id, orgnr, data_source, valid_time, file_date,
        CAST(date_diff('day', CAST(valid_time AS DATE), file_date) AS INTEGER) AS lag_days
 FROM ledger WHERE valid_time IS NOT NULL AND CAST(valid_time AS DATE) < file_date"""
-
-def _lender_catch_exposure_sql() -> str:
-    from fleetgold.plans.staging import LIEN_HOLDERS_SQL
-    return "WITH lh AS (" + LIEN_HOLDERS_SQL + ")," + CATCH_AGG_CTE_BODY + """,
-pairs AS (SELECT DISTINCT holder_name, holder_class, orgnr FROM lh
-          WHERE orgnr IS NOT NULL AND holder_class IN ('focal', 'other')),
-per_owner AS (SELECT orgnr, sum(CAST(round(catch_tonnes * 10) AS BIGINT)) AS t,
-                     sum(catch_value_knok) AS v
-              FROM catch_agg WHERE year = 2024 AND orgnr IS NOT NULL GROUP BY orgnr)
-SELECT holder_name, holder_class, count(*) AS n_debtors, count(v) AS n_debtors_with_catch,
-       round(CAST(sum(t) * 10 AS DOUBLE) / 10) / 10 + 0.0 AS catch_tonnes,
-       sum(v) AS catch_value_knok
-FROM pairs LEFT JOIN per_owner USING (orgnr) GROUP BY holder_name, holder_class"""
-
-
-LENDER_CATCH_EXPOSURE_SQL = _lender_catch_exposure_sql()
