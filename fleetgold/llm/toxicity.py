@@ -42,28 +42,38 @@ def document_logits(net: BiGRU, texts: pa.Array) -> np.ndarray:
     return np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(texts))))
 
 
-def _surprise(slot: np.ndarray, text: np.ndarray, toxic: np.ndarray, slots: int) -> np.ndarray:
-    """By how many standard deviations, beyond three, each slot is found in
-    more (or fewer) toxic texts than its share of all texts would give."""
+def _found(slot: np.ndarray, text: np.ndarray, toxic: np.ndarray, slots: int) -> np.ndarray:
+    """In how many texts each slot is found, and in how many toxic ones."""
     pairs = np.unique(text * slots + slot)
     text, slot = pairs // slots, pairs % slots
-    seen, share = np.bincount(slot, minlength=slots), toxic.mean()
-    off = np.bincount(slot, toxic[text], slots) - seen * share
-    off /= np.sqrt(np.maximum(seen, 1) * share * (1 - share))
+    return np.stack([np.bincount(slot, minlength=slots), np.bincount(slot, toxic[text], slots)])
+
+
+def _surprise(seen: np.ndarray, share: float) -> np.ndarray:
+    """By how many standard deviations, beyond three, each slot is found in
+    more (or fewer) toxic texts than their share of all texts would give."""
+    off = (seen[1] - seen[0] * share) / np.sqrt(np.maximum(seen[0], 1) * share * (1 - share))
     return np.sign(off) * np.clip(np.abs(off) - 3, 0, 6)
 
 
 def _start(net: BiGRU, texts: pa.Array, toxic: np.ndarray) -> None:
     """Let the first number of each word and character run say how much more
     often toxic texts have it, so that training starts at telling windows."""
-    words = words_of(texts)
-    v, word = vocabulary(words, _FOLD, BYTE_VALUES, net.word_slots, net.gram_slots)
-    text = np.repeat(np.arange(len(texts)), words.counts)
-    net.p["E"][:, 0] = _surprise(v.word[word], text, toxic, net.word_slots)
-    pairs = np.unique(text * len(v.word) + word)
-    text, word = pairs // max(1, len(v.word)), pairs % max(1, len(v.word))
-    size = np.diff(v.first)[word]
-    net.p["C"][:, 0] = _surprise(v.grams[ranges(v.first[word], size)], np.repeat(text, size), toxic, net.gram_slots)
+    by_word, by_gram = np.zeros((2, net.word_slots)), np.zeros((2, net.gram_slots))
+    at = 0
+    for block in blocks([pa.record_batch([texts], ["text"])], max_bytes=1 << 18):
+        own, at = toxic[at:at + block.num_rows], at + block.num_rows
+        words = words_of(block.column("text"))
+        v, word = vocabulary(words, _FOLD, BYTE_VALUES, net.word_slots, net.gram_slots)
+        if not len(v.word):
+            continue
+        text = np.repeat(np.arange(block.num_rows), words.counts)
+        by_word += _found(v.word[word], text, own, net.word_slots)
+        pairs = np.unique(text * len(v.word) + word)
+        text, word = pairs // len(v.word), pairs % len(v.word)
+        size = np.diff(v.first)[word]
+        by_gram += _found(v.grams[ranges(v.first[word], size)], np.repeat(text, size), own, net.gram_slots)
+    net.p["E"][:, 0], net.p["C"][:, 0] = _surprise(by_word, toxic.mean()), _surprise(by_gram, toxic.mean())
 
 
 def train(texts: list[str], toxic: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.01) -> BiGRU:
