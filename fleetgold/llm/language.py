@@ -185,7 +185,7 @@ def identify(docs: DataFrame, vocabulary: str, learn_from: Column | None = None,
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=4 << 20):
             best, score = shared.value.predict(block.column("text")) if shared.value else (["und"] * block.num_rows, np.zeros(block.num_rows))
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(best), pa.array(score)], ["doc_id", "lang_pred", "score"])
 

@@ -37,7 +37,7 @@ class WordEncoder:
     little-endian unsigned 32-bit numbers, the values.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

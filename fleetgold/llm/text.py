@@ -23,7 +23,7 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a piece hold ``max_bytes`` together,
     or are one longer text: a task's memory does not depend on batch sizes."""
     for batch in batches:
