@@ -24,7 +24,6 @@ from fleetgold.functions import (
 )
 from fleetgold.operators.ranking import rank_desc
 from fleetgold.plans.gold import labelled_banks, with_current
-from fleetgold.plans.staging import CATCH_AGG_CTE as CATCH_AGG_CTE_BODY
 from fleetgold.plans.staging import catch_lines
 
 LANDING_COLS = ["line_id", "seddel_id", "fartoy_id", "fangstar", "radiokallesignal_seddel",

@@ -53,12 +53,11 @@ def test_approximate_distinct_counts_within_five_percent(spark, data_dir):
 
 
 def test_identity_clusters_match_a_union_find(spark, data_dir):
-    from fleetgold.plans.staging import CROSSWALK_CTE
     root = data_dir / "sf0.01"
     con = duck(root)
     reg = con.execute("SELECT vessel_id, radio_call_sign FROM vessels"
                       " WHERE snapshot_date = (SELECT max(snapshot_date) FROM vessels)").fetchall()
-    pairs = con.execute("WITH " + CROSSWALK_CTE + " SELECT callsign, mmsino FROM crosswalk").fetchall()
+    pairs = [(r.callsign, r.mmsino) for r in jobs.callsign_crosswalk(spark, str(root)).collect()]
     parent = {}
 
     def find(x):
