@@ -13,13 +13,20 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def sample_texts(docs: DataFrame, labelled: DataFrame, label: str, most: int) -> DataFrame:
-    """``(doc_id, label, text)`` of at most ``most`` rows of ``labelled``
+    """``(doc_id, label, text)`` of at most ``most`` ids of ``labelled``
     (``doc_id`` and a label column) for each label, picked by a hash of the id.
+    An id that repeats counts once, with the smallest of its texts.
 
     The pick reads no texts, and what is joined with them has at most ``most``
-    rows a label.
+    rows a label. Of a label with many rows only those with small hashes, about
+    twice as many as are picked, reach the task that ranks them. Labels are
+    few: a model has a column for each.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labelled.select("doc_id", F.col(label).alias("label")).where("doc_id is not null and label is not null")
+    known = labelled.select("doc_id", F.col(label).alias("label"), F.xxhash64("doc_id").alias("hash")) \
+        .where("doc_id is not null and label is not null").distinct()
+    # Hashes are spread evenly over the 64-bit numbers.
+    reach = known.groupBy("label").agg(((2.0 * most + 100) / F.count(F.lit(1)) * 2.0**64 - 2.0**63).alias("reach"))
+    order = Window.partitionBy("label").orderBy("hash", "doc_id")
+    picked = (known.join(F.broadcast(reach), "label").where(F.col("hash") <= F.col("reach"))
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).select("doc_id", "label"))
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "label", "text")
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetgold.llm import compression, language, likelihood, quality, toxicity
 from fleetgold.llm.gru import BiGRU
+from fleetgold.llm.sampling import sample_texts
 
 ODD = [None, "", " \n ", "a" * 5000, "¿?", "中文 ü"]
 
@@ -126,3 +127,14 @@ def test_likelihoods_equal_plain_counts(spark, monkeypatch):
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own), rel_tol=1e-9)
         assert r.score < 0
     assert likelihood.scored(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_samples_hold_the_smallest_hashes_and_each_id_once(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"), (F.col("id") < 4990).cast("int").alias("mark"))
+    again = spark.range(3000).select(F.lit(7).cast("long").alias("doc_id"), F.concat(F.lit("u"), "id").alias("text"), F.lit(1).alias("mark"))
+    odd = spark.createDataFrame([(None, "x", 1), (6000, "y", None), (4999, None, 0)], "doc_id long, text string, mark int")
+    docs = docs.unionByName(again).unionByName(odd)
+    got = {(r.label, r.doc_id): r.text for r in sample_texts(docs, docs, "mark", 50).collect()}
+    ranked = docs.where("mark = 1 and doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(50)
+    assert got == {(1, r.doc_id): f"t{r.doc_id}" for r in ranked.collect()} | {(0, i): f"t{i}" for i in range(4990, 5000)}
+    assert sample_texts(docs.limit(0), docs.limit(0), "mark", 50).count() == 0
