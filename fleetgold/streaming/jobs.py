@@ -204,22 +204,25 @@ def landings_dedup_stream(spark: SparkSession, feed: str, work: str) -> DataFram
 def ledger_event_windows(spark: SparkSession, feed: str, work: str,
                          lateness: str = "30 days", files_per_batch: int = 30) -> DataFrame:
     """Events per upstream source and valid day, counted as ledger files
-    stream in. The watermark trails the newest valid time seen by
-    ``lateness``; once it passes the end of a day, that day's count is final
-    and appended once, and events for it arriving afterwards are dropped.
-    The watermark moves at micro-batch boundaries."""
+    stream in. The watermark trails the newest valid day seen by ``lateness``
+    and moves at micro-batch boundaries. A day it has not passed is open: its
+    count so far is in the result and grows with later files. Once it has
+    passed, the count is final, and events that still arrive for the day are
+    dropped."""
     target, ckpt = _paths(work)
-    # Watermarks need zoned timestamps; valid times are UTC wall-clock times
-    # and the session runs in UTC.
+    # A day is known by its midnight in UTC, whatever the session's time zone.
+    day = F.unix_date(F.to_date("valid_time")).cast("long")
     rows = (file_stream(spark, "ledger", feed, files_per_batch)
             .where(F.col("valid_time").isNotNull())
-            .withColumn("_at", F.col("valid_time").cast("timestamp")))
-    counts = (rows.withWatermark("_at", lateness)
-              .groupBy(F.window("_at", "1 day"), "data_source")
-              .agg(F.count(F.lit(1)).alias("n_events"))
-              .select(F.to_date(F.col("window.start")).alias("valid_day"), "data_source",
-                      "n_events"))
-    query = (counts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start(target))
-    query.awaitTermination()
-    return spark.read.parquet(target)
+            .withColumn("_day", F.timestamp_seconds(day * 86400))
+            .withWatermark("_day", lateness))
+
+    def finalize(b: DataFrame) -> DataFrame:
+        start = F.unix_seconds(F.col("window.start")) / 86400
+        return b.select(F.date_from_unix_date(start.cast("int")).alias("valid_day"),
+                        "data_source", "n_events")
+
+    run_upsert_stream(rows, [F.window("_day", "1 day"), "data_source"],
+                      [F.count(F.lit(1)).alias("n_events")], finalize, target, ckpt)
+    return read_upserted(spark, target, ["valid_day", "data_source"],
+                         ["valid_day", "data_source", "n_events"])
