@@ -1,6 +1,7 @@
 """Command line: run the daily build or write one query's result.
 
     python -m fleetgold build TABLES_DIR OUT_DIR [--run-time 2027-01-10T09:00:00Z]
+        [--input NAME=PATH ...] [--series NAME ...]
     python -m fleetgold query NAME TABLES_DIR OUT_PATH
     python -m fleetgold list
 
@@ -17,6 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from fleetgold import jobs, pipeline
+from fleetgold.sources.tables import SERIES
 
 
 def query_names() -> list[str]:
@@ -36,6 +38,10 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("tables_dir")
     build.add_argument("out_dir")
     build.add_argument("--run-time", help="UTC run time, yyyy-mm-ddThh:mm:ssZ (default now)")
+    build.add_argument("--input", action="append", default=[], metavar="NAME=PATH",
+                       help="read this input from another place")
+    build.add_argument("--series", action="append", default=[], choices=SERIES,
+                       help="this input is a folder of files, of which the build picks")
     query = sub.add_parser("query", help="write one query's result as Parquet")
     query.add_argument("name", choices=query_names())
     query.add_argument("tables_dir")
@@ -53,7 +59,9 @@ def main(argv: list[str] | None = None) -> None:
         if args.run_time:
             run_time = datetime.strptime(args.run_time, "%Y-%m-%dT%H:%M:%SZ").replace(
                 tzinfo=timezone.utc)
-        pipeline.gold_build(spark, args.tables_dir, args.out_dir, run_time).show(truncate=False)
+        locations = dict(x.split("=", 1) for x in args.input)
+        pipeline.gold_build(spark, args.tables_dir, args.out_dir, run_time, locations=locations,
+                            series=args.series).show(truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.tables_dir).write.mode("errorifexists") \
             .parquet(args.out_path)

@@ -17,7 +17,7 @@ Order of work:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,14 +82,18 @@ def manifest(tables: dict[str, DataFrame], run_time: datetime) -> DataFrame:
 
 def gold_build(spark: SparkSession, tables_dir: str, out_dir: str,
                run_time: datetime | None = None, params: FleetParams = DEFAULT,
-               locations=None, only: Sequence[str] | None = None) -> DataFrame:
+               locations=None, only: Sequence[str] | None = None,
+               series: Collection[str] = ()) -> DataFrame:
     """Run the daily build and return the manifest stored for its run date.
 
+    ``locations`` and ``series`` say where inputs lie and which of them are
+    folders of files; see :class:`~fleetgold.sources.InputTables`.
+
     ``only`` publishes just the named tables and writes no manifest (a
     partial run, invisible to readers until a full run commits).
     """
     run_time = run_time or utc_now()
-    tables = InputTables(spark, tables_dir, locations)
+    tables = InputTables(spark, tables_dir, locations, series=series, params=params)
     audits.input_schema_check(spark, tables)
     lazy = gold_tables(spark, tables, params, work=run_folder(spark, "gold_build"))
     version = sinks.new_version(run_time)

@@ -2,18 +2,24 @@
 
 A table location is either one Parquet file or a directory of them (for
 landings, Hive-style ``year=YYYY`` folders, so a year filter prunes whole
-folders). By default input ``name`` lives at ``<root>/<name>.parquet``; pass
+folders). Inputs that arrive as a series of files are read from the files that
+count: the newest registry file, the largest radio files, the last ledger days. By default input ``name`` lives at ``<root>/<name>.parquet``; pass
 ``locations`` to point any input elsewhere (any URI Spark can read).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgold.config import DEFAULT, FleetParams
 from fleetgold.schemas import INPUT_NAMES, INPUT_SCHEMAS
+from fleetgold.sources import catalog
+
+#: Inputs that can be delivered as a series of files.
+SERIES = ("vessels", "nsr", "ledger")
 
 
 class InputTables:
@@ -21,34 +27,67 @@ class InputTables:
 
     def __init__(self, spark: SparkSession, root: str,
                  locations: Mapping[str, str] | None = None,
-                 file_columns: Mapping[str, str] | None = None):
+                 file_columns: Mapping[str, str] | None = None,
+                 series: Collection[str] = (), params: FleetParams = DEFAULT):
         """``file_columns`` names, per input, a text column to fill from the
         file a row was read from (its member name under the location) when the
         files do not carry it, e.g. ``{"nsr": "source_file"}`` for a folder of
-        monthly radio files."""
+        monthly radio files.
+
+        ``series`` names the inputs of :data:`SERIES` whose location is a
+        folder of such files; ``params`` says how many of them count. Daily
+        ledger files that cannot be read are skipped but use up their place."""
+        if unknown := set(series) - set(SERIES):
+            raise ValueError(f"not delivered as series: {sorted(unknown)}; series are {SERIES}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.locations = dict(locations or {})
-        self.file_columns = dict(file_columns or {})
+        self.series = frozenset(series)
+        self.params = params
+        self.file_columns = ({"nsr": "source_file"} if "nsr" in self.series else {}) | dict(file_columns or {})
+        self._members: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         if name not in INPUT_SCHEMAS:
             raise KeyError(f"unknown input {name!r}; inputs are {INPUT_NAMES}")
         return self.locations.get(name, f"{self.root}/{name}.parquet")
 
+    def members(self, name: str) -> list[str]:
+        """The files that an input is read from; of a series, those that count."""
+        if name not in self.series:
+            return [self.path(name)]
+        if name not in self._members:
+            prefix = self.path(name)
+            if name == "vessels":
+                chosen = [catalog.latest_member(self.spark, prefix)]
+            elif name == "nsr":
+                chosen = catalog.largest_members(self.spark, prefix, self.params.crosswalk_files)
+            else:
+                chosen = catalog.last_members(self.spark, prefix, self.params.ledger_files)
+            self._members[name] = chosen
+        return self._members[name]
+
+    def _reader(self, name: str) -> DataFrameReader:
+        skip = name == "ledger" and name in self.series
+        return self.spark.read.option("ignoreCorruptFiles", str(skip).lower())
+
     def read(self, name: str) -> DataFrame:
         """The whole input, read with its declared schema."""
         col = self.file_columns.get(name)
-        reader = self.spark.read.schema(INPUT_SCHEMAS[name])
+        reader = self._reader(name).schema(INPUT_SCHEMAS[name])
         if not col:
-            return reader.parquet(self.path(name))
+            return reader.parquet(*self.members(name))
         # A series of files, each possibly a folder of parts: list them all.
-        df = reader.option("recursiveFileLookup", "true").parquet(self.path(name))
+        df = reader.option("recursiveFileLookup", "true").parquet(*self.members(name))
         return df.withColumn(col, F.coalesce(F.col(col), member_name(self.path(name))))
 
     def read_as_found(self, name: str) -> DataFrame:
         """The input with the schema its files declare (for schema checks)."""
-        return self.spark.read.parquet(self.path(name))
+        if name not in self.series:
+            return self.spark.read.parquet(self.path(name))
+        df = self._reader(name).option("mergeSchema", "true").parquet(*self.members(name))
+        col = self.file_columns.get(name)
+        return df if not col or col in df.columns else df.withColumn(col, member_name(self.path(name)))
 
     # Convenience readers -------------------------------------------------
     def vessels(self) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from fleetgold import pipeline
+from fleetgold.config import FleetParams
 from fleetgold.sources import catalog, sinks
 from fleetgold.sources.tables import InputTables
 
@@ -107,3 +108,26 @@ def test_series_member_names_fill_the_file_column(spark, scratch, data_dir):
     renamed = nsr.replace(by_name, subset=["source_file"]).select(*INPUT_SCHEMAS["nsr"].names)
     got = staging.callsign_crosswalk(read).collect()
     assert sorted(got) == sorted(staging.callsign_crosswalk(renamed).collect())
+
+
+def test_build_reads_series_and_skips_a_damaged_ledger_file(spark, scratch, data_dir):
+    tables_dir = str(data_dir / "sf0.001")
+    plain = InputTables(spark, tables_dir)
+    newest = plain.vessels().agg(F.max("snapshot_date")).first()[0]
+    plain.vessels().where(F.col("snapshot_date") == newest).write.parquet(str(scratch / "vessels" / "2026-12.parquet"))
+    plain.vessels().where(F.col("snapshot_date") < newest).write.parquet(str(scratch / "vessels" / "2026-11.parquet"))
+    plain.nsr().drop("source_file").write.parquet(str(scratch / "nsr" / "2026-12.parquet"))
+    days = [r[0] for r in plain.ledger().select("file_date").distinct().orderBy(F.desc("file_date")).limit(3).collect()]
+    for day in days:
+        plain.ledger().where(F.col("file_date") == day).coalesce(1).write.parquet(str(scratch / "ledger" / f"{day}.parquet"))
+    # Damaged on purpose: the newest file of the series is not Parquet.
+    (scratch / "ledger" / "2099-01-01.parquet").write_text("cut off")
+    where = {name: str(scratch / name) for name in ("vessels", "nsr", "ledger")}
+    read = InputTables(spark, tables_dir, where, series=where, params=FleetParams(ledger_files=3))
+    assert {r[0] for r in read.ledger().select("file_date").distinct().collect()} == set(days[:2])
+    assert {r[0] for r in read.vessels().select("snapshot_date").distinct().collect()} == {newest}
+    assert {r[0] for r in read.nsr().select("source_file").distinct().collect()} == {"2026-12.parquet"}
+    built = pipeline.gold_build(spark, tables_dir, str(scratch / "gold"), locations=where, series=where)
+    whole = pipeline.gold_build(spark, tables_dir, str(scratch / "whole"))
+    panel = "output = 'capacity_utilization'"
+    assert built.where(panel).first().rows == whole.where(panel).first().rows
