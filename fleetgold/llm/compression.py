@@ -111,7 +111,7 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def learn(texts: DataFrame, nodes: int = NODES) -> Trie:
     """The trie of all rows of ``texts`` (column ``text``; null is empty)."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, max_bytes=6 << 20):
+        for block in blocks(batches, max_bytes=3 << 20):
             gram, n = _distinct(grams(block.column("text"))[0])
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 

@@ -31,7 +31,7 @@ def _counted(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, c)``: how often each word, by its hash, stands in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, max_bytes=8 << 20):
+        for block in blocks(batches, max_bytes=3 << 20):
             word, n = _counted(words_of(block.column("text")).hashes(_FOLD))
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "c"])
 
