@@ -143,16 +143,19 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     sets = materialize(texts.mapInArrow(chosen, "key long, runs array<long>").join(pools, "key").select("copy", "pool", "runs"),
                        run_folder(spark, "near_copies"))
     # Most of a pool are near its pivot; only the others are compared with all of the pool.
-    pivots = sets.join(pools.groupBy("pool").agg(F.min("copy").alias("copy")), ["pool", "copy"]) \
-        .dropDuplicates(["pool"]).select("pool", F.col("copy").alias("pivot"), F.col("runs").alias("pivot_runs"))
+    # Pivots and the like are stored, as Spark splits a large pool's join only where both sides come straight from a shuffle.
+    pivots = materialize(sets.join(pools.groupBy("pool").agg(F.min("copy").alias("copy")), ["pool", "copy"])
+                         .dropDuplicates(["pool"]).select("pool", F.col("copy").alias("pivot"), F.col("runs").alias("pivot_runs")),
+                         run_folder(spark, "near_copies"))
     common = F.size(F.array_intersect("runs", "pivot_runs"))
     judged = materialize(
         sets.join(pivots, "pool").withColumn("common", common)
         .select("copy", "pool", "pivot", (F.col("common") >= threshold * (F.size("runs") + F.size("pivot_runs") - F.col("common"))).alias("near"),
                 F.size("runs").alias("size")), run_folder(spark, "near_copies"))
-    parts = judged.groupBy("pool").agg(
+    parts = materialize(judged.groupBy("pool").agg(
         F.ceil(F.sum("size") / BLOCK).cast("int").alias("all_parts"),
-        F.ceil(F.sum(F.when(~F.col("near"), F.col("size"))) / BLOCK).cast("int").alias("far_parts")).where("far_parts > 0")
+        F.ceil(F.sum(F.when(~F.col("near"), F.col("size"))) / BLOCK).cast("int").alias("far_parts")).where("far_parts > 0"),
+        run_folder(spark, "near_copies"))
     members = sets.join(judged.select("copy", "near").distinct(), "copy").join(parts, "pool")
     part = lambda n: F.pmod(F.xxhash64("copy"), n).cast("int")
     asked = members.where(~F.col("near")).select(
@@ -164,9 +167,9 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                         .unionByName(far_links), run_folder(spark, "near_copies"))
     classes = connected_components(links.select(F.col("src").alias("node")), links).withColumnRenamed("node", "copy")
     named = rows.select("doc_id", "key", "copy").join(classes, "copy", "left").withColumn("class", F.coalesce("component", "copy"))
-    heads = named.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    first = named.join(heads, "class").where(F.col("doc_id").eqNullSafe(F.col("class_id"))) \
-        .groupBy("class").agg(F.min("key").alias("class_key"), F.min("class_id").alias("class_id"))
+    first = materialize(
+        named.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("head"))
+        .select("class", F.col("head.doc_id").alias("class_id"), F.col("head.key").alias("class_key")), run_folder(spark, "near_copies"))
     return named.join(first, "class").select("doc_id", "key", "class_id", "class_key")
 
 
