@@ -20,6 +20,8 @@ from fleetgold.runtime import materialize, run_folder
 TABLES, PLANES = 24, 12
 #: Rows of one bucket that are compared with another such block at a time.
 BLOCK = 1024
+#: Rows of small buckets that are compared in one call, about.
+TOGETHER = 10_000
 
 
 def _signs(vectors: np.ndarray, tables: int, planes: int) -> np.ndarray:
@@ -90,27 +92,37 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, tables: int = TABL
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
+    # Small buckets share a call; a pair of blocks has its own.
+    calls = max(1, distinct.count() * tables // TOGETHER)
+    dealt = dealt.withColumn("call", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(*bucket), F.lit(calls)))
+                             .otherwise(F.xxhash64(*bucket, "low", "high")))
+
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        unit, sig = _unit(np.stack(pdf["v"].to_numpy())), np.stack(pdf["signs"].to_numpy())
-        own, n, table = pdf["own"].to_numpy(), pdf["n"].to_numpy(), int(pdf["table"].iloc[0])
-        near = unit @ unit.T >= threshold
-        np.fill_diagonal(near, False)
-        if pdf["low"].iloc[0] != pdf["high"].iloc[0]:
-            near &= own[:, None] != own[None, :]
-        a, b = np.nonzero(near)
-        earlier = np.zeros(len(a), bool)
-        for t in range(table):
-            earlier |= sig[a, t] == sig[b, t]
-        near[a[earlier], b[earlier]] = False
-        copy = pdf["copy"].to_numpy()
-        links = near @ n
-        edges = _forest(near)
-        out = pd.DataFrame({"copy": copy, "links": links, "to": pd.array([None] * len(copy), "Int64")})[links > 0]
-        forest = pd.DataFrame({"copy": copy[[a for a, _ in edges]], "links": 0, "to": pd.array(copy[[b for _, b in edges]], "Int64")})
-        return pd.concat([out, forest])
+        copies, vectors, signs, owns, ns, in_table = (pdf[c].to_numpy() for c in ("copy", "v", "signs", "own", "n", "table"))
+        two_blocks = (pdf["low"] != pdf["high"]).to_numpy()
+        counted, edges = [(copies[:0], ns[:0])], []
+        for rows in pdf.groupby([*bucket, "low", "high"], sort=False).indices.values():
+            unit, sig = _unit(np.stack(vectors[rows])), np.stack(signs[rows])
+            own, copy = owns[rows], copies[rows]
+            near = unit @ unit.T >= threshold
+            np.fill_diagonal(near, False)
+            if two_blocks[rows[0]]:  # each is compared within itself elsewhere
+                near &= own[:, None] != own[None, :]
+            a, b = np.nonzero(near)
+            if not len(a):
+                continue
+            earlier = (sig[a, :in_table[rows[0]]] == sig[b, :in_table[rows[0]]]).any(1)
+            near[a[earlier], b[earlier]] = False
+            links = near @ ns[rows]
+            counted.append((copy[links > 0], links[links > 0]))
+            edges += [(copy[a], copy[b]) for a, b in _forest(near)]
+        copy, links = (np.concatenate(x) for x in zip(*counted, strict=True))
+        out = pd.DataFrame({"copy": copy, "links": links, "to": pd.array([None] * len(copy), "Int64")})
+        forest = pd.DataFrame({"copy": [a for a, _ in edges], "links": 0, "to": pd.array([b for _, b in edges], "Int64")})
+        return pd.concat([out, forest.astype({"copy": "int64"})])
 
     found = materialize(
-        dealt.select("copy", "v", "n", "signs", *bucket, "own", "low", "high").groupBy(*bucket, "low", "high")
+        dealt.select("copy", "v", "n", "signs", *bucket, "own", "low", "high", "call").groupBy("call")
         .applyInPandas(compare, "copy long, links long, to long"), run_folder(spark, "near_vectors"))
     ids = distinct.select("copy", "id")
     edges = (found.where("to is not null").select("copy", "to").distinct()
