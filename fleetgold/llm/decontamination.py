@@ -1,31 +1,36 @@
 """Finding passages of test items in training documents.
 
-Of each test item's short word runs, those that are rare in the documents are
-its seeds. Documents that hold a seed are joined with its items, and the
-passage around the seed is aligned with the item by Smith-Waterman, so edited
-and paraphrased copies score as well as exact ones.
+Every run of three words of a test item is a seed. Where a document holds one,
+the passage around it is aligned with the item by Smith-Waterman, so edited
+and paraphrased copies score as well as exact ones. Most passages only share a
+common phrase; they hold too few of the item's words to reach the threshold
+and are passed over before the alignment. Test items go to the documents, a
+portion at a time, so no text is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgold.llm.bitmap import bitmap_of, may_hold
 from fleetgold.llm.rows import row_keys, without_rows
-from fleetgold.llm.text import blocks, fold_ascii, span_hashes, words_of
+from fleetgold.llm.text import blocks, fold_ascii, ranges, span_hashes, words_of
 from fleetgold.runtime import materialize, run_folder
 
 SEED = 3
-#: One seed is taken of every so many neighbouring word runs.
-NEIGHBOURS = 6
 #: Items of fewer words cannot be told from common phrases.
 LEAST_WORDS = 8
+#: Words of the items that are looked for in one reading of the documents, about.
+PORTION = 1 << 21
+#: Passage words that are aligned together.
+TOGETHER = 200_000
+_SLOTS = 1 << 22
 
 #: Case and punctuation do not count: letters, digits and all beyond ASCII make words.
 _FOLD = fold_ascii()
@@ -33,27 +38,65 @@ _BREAKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """``(item_id, words, seeds)``: the hashes of an item's words and word runs."""
+    """``(item_id, words)``: the hashes of each item's words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = words_of(block.column("text"), _BREAKS)
-            hashes = words.hashes(_FOLD)
-            rows = [(i, hashes[a:b].view(np.int64), span_hashes(hashes[a:b], np.arange(b - a - SEED + 1), np.arange(SEED, b - a + 1)).view(np.int64))
-                    for i, a, b in zip(block.column("item_id").to_pylist(), words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)
-                    if b - a >= LEAST_WORDS]
-            names, kinds = ["item_id", "words", "seeds"], [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
-
-    return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(run, "item_id long, words array<long>, seeds array<long>")
-
-
-def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words' hashes, the first word of each text, and all word runs: first word and hash."""
-    words = words_of(texts, _BREAKS)
-    hashes = words.hashes(_FOLD)
-    starts, _ = words.windows(SEED)
-    return hashes, words.first, starts, span_hashes(hashes, starts, starts + SEED)
+            lists = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(words.hashes(_FOLD).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([block.column("item_id"), lists], ["item_id", "words"]).filter(pa.array(words.counts >= LEAST_WORDS))
+
+    return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(run, "item_id long, words array<long>")
+
+
+@dataclass
+class Portion:
+    """Some items: item i has the id ``ids[i]`` and ``size[i]`` words from
+    ``first[i]`` on. ``seeds`` are in order, each with the item it is from."""
+
+    ids: np.ndarray
+    words: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+    seeds: np.ndarray
+    owner: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table) -> Portion:
+        lists = items["words"].combine_chunks()
+        words = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        first = np.cumsum(size) - size
+        starts, owner = ranges(first, size - SEED + 1), np.repeat(np.arange(len(size)), size - SEED + 1)
+        seeds = span_hashes(words, starts, starts + SEED)
+        order = np.lexsort((owner, seeds))
+        seeds, owner = seeds[order], owner[order]
+        new = np.append(True, (seeds[1:] != seeds[:-1]) | (owner[1:] != owner[:-1]))[:len(seeds)]
+        slots = np.zeros(_SLOTS, bool)
+        slots[seeds % np.uint64(_SLOTS)] = True
+        return cls(items["item_id"].to_numpy(), words, first, size, seeds[new], owner[new], slots)
+
+    def passages(self, hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+        """Where texts share a seed with an item: text, item, and the start and
+        end of all words that an alignment through the seed could reach."""
+        n = np.maximum(np.diff(first) - SEED + 1, 0)
+        at = ranges(first[:-1], n)
+        runs = span_hashes(hashes, at, at + SEED)
+        some = self.slots[runs % np.uint64(_SLOTS)]
+        at, runs = at[some], runs[some]
+        low = np.searchsorted(self.seeds, runs)
+        n = np.searchsorted(self.seeds, runs, "right") - low
+        item, at = self.owner[ranges(low, n)], np.repeat(at, n)
+        row = np.searchsorted(first, at, "right") - 1
+        order = np.lexsort((at, item, row))
+        item, at, row = item[order], at[order], row[order]
+        # An item's words can stand apart by as many others as its score allows.
+        reach = np.ceil(self.size[item] * (3 - 2 * threshold)).astype(np.int64)
+        new = np.append(True, (np.diff(row) > 0) | (np.diff(item) != 0) | (np.diff(at) > 2 * reach[1:]))[:len(at)]
+        low = np.flatnonzero(new)
+        high = np.append(low[1:], len(at))[:len(low)] - 1
+        row, item, reach = row[low], item[low], reach[low]
+        return row, item, np.maximum(at[low] - reach, first[row]), np.minimum(at[high] + reach, first[row + 1])
 
 
 def align(items: np.ndarray, passages: np.ndarray, gap: float = 0.5, miss: float = 0.5) -> np.ndarray:
@@ -70,26 +113,26 @@ def align(items: np.ndarray, passages: np.ndarray, gap: float = 0.5, miss: float
     return best
 
 
-def _padded(rows: list[np.ndarray], fill: int) -> np.ndarray:
-    out = np.full((len(rows), max(map(len, rows))), fill)
-    for i, row in enumerate(rows):
-        out[i, :len(row)] = row
-    return out
+def _padded(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, fill: int) -> np.ndarray:
+    place = np.arange(sizes.max())
+    return np.where(place < sizes[:, None], values[np.minimum(starts[:, None] + place, len(values) - 1)], np.uint64(fill))
 
 
-def _scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        items, passages = pdf["words"].to_list(), pdf["passage"].to_list()
-        scores = np.zeros(len(pdf))
-        # Pairs of similar size are aligned together, some millions of cells at a time.
-        order = np.argsort([len(p) for p in passages], kind="stable")
-        at = 0
-        while at < len(order):
-            n = max(1, 200_000 // len(passages[order[min(at + 63, len(order) - 1)]]))
-            some = order[at:at + n].tolist()
-            scores[some] = align(_padded([items[i] for i in some], 0), _padded([passages[i] for i in some], 1))
-            at += n
-        yield pdf[["key", "doc_id", "item_id"]].assign(score=scores / [len(i) for i in items])
+def _scores(items: Portion, item: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, threshold: float) -> np.ndarray:
+    """The alignment score of each passage by its item's length; 0 where it is below ``threshold``."""
+    scores, size = np.zeros(len(item)), end - start
+    order = np.argsort(-size, kind="stable")
+    at = 0
+    while at < len(order):
+        some = order[at:at + max(1, TOGETHER // size[order[at]])]
+        at += len(some)
+        words, passages = _padded(items.words, items.first[item[some]], items.size[item[some]], 0), _padded(hashes, start[some], size[some], 1)
+        # No alignment scores more than the item has words that the passage holds.
+        most = sum((passages == words[:, i:i + 1]).any(1).astype(np.int64) for i in range(words.shape[1]))
+        near = most >= threshold * items.size[item[some]]
+        if near.any():
+            scores[some[near]] = align(words[near], passages[near]) / items.size[item[some[near]]]
+    return np.where(scores >= threshold, scores, 0)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -97,55 +140,35 @@ def leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> Data
     ``benchmark`` (``item_id``, ``text``) with an alignment score of at least
     ``threshold`` of the item's length; an exact copy scores 1.
 
-    Items of fewer than 8 words and null texts are passed over. Rows that share
-    a ``doc_id`` are judged one by one; ``key`` names a row by id and words.
+    A copy has to share three words in a row with its item. Items of fewer
+    than 8 words and null texts are passed over. Rows that share a ``doc_id``
+    are judged one by one; ``key`` names a row by id and words.
     """
     spark = docs.sparkSession
     items = materialize(_items(benchmark), run_folder(spark, "leaks"))
-    runs = items.select("item_id", F.posexplode("seeds").alias("at", "seed"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    known = spark.sparkContext.broadcast(bitmap_of(runs, "seed", 22))
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            seeds = _runs(block.column("text"))[3]
-            seed, n = np.unique(seeds[may_hold(known.value, seeds)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(n)], ["seed", "n"])
-
-    often = texts.mapInArrow(counted, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    near = Window.partitionBy("item_id").orderBy("at").rowsBetween(0, NEIGHBOURS - 1)
-    seeds = materialize(
-        runs.join(often, "seed", "left").select("item_id", "at", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "seed").alias("x"))
-        .select("item_id", F.min("x").over(near)["seed"].alias("seed")).distinct(), run_folder(spark, "leaks"))
-    wanted = spark.sparkContext.broadcast(bitmap_of(seeds, "seed", 22))
-    reach = items.agg(F.max(F.size("words"))).first()[0] or 0
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            hashes, first, starts, runs = _runs(block.column("text"))
-            hit = may_hold(wanted.value, runs)
-            at, seed = starts[hit], runs[hit]
-            if not len(at):
-                continue
-            row = np.searchsorted(first, at, "right") - 1
-            # Hits that an item could span share a passage.
-            cuts = np.flatnonzero((np.diff(at) > 2 * reach) | (np.diff(row) > 0)) + 1
-            low, high = np.append(0, cuts), np.append(cuts, len(at))
-            start = np.maximum(at[low] - reach, first[row[low]])
-            end = np.minimum(at[high - 1] + SEED + reach, first[row[low] + 1])
-            keys = row_keys(block, words_of(block.column("text")))[1].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[row[low]]), block.column("doc_id").take(pa.array(row[low])),
-                 pa.array([np.unique(seed[a:b]).view(np.int64) for a, b in zip(low, high, strict=True)], pa.list_(pa.int64())),
-                 pa.array([hashes[a:b].view(np.int64) for a, b in zip(start, end, strict=True)], pa.list_(pa.int64()))],
-                ["key", "doc_id", "found", "passage"])
-
-    pairs = (texts.mapInArrow(passages, "key long, doc_id long, found array<long>, passage array<long>")
-             .select("key", "doc_id", "passage", F.explode("found").alias("seed")).join(seeds, "seed")
-             .dropDuplicates(["key", "item_id", "passage"]).join(items.select("item_id", "words"), "item_id"))
-    return (pairs.select("key", "doc_id", "item_id", "words", "passage")
-            .mapInPandas(_scored, "key long, doc_id long, item_id long, score double")
-            .groupBy("key", "doc_id", "item_id").agg(F.max("score").alias("score")).where(F.col("score") >= threshold))
+    portions = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 1) // PORTION)
+
+    def found(portion: int) -> DataFrame:
+        shared = spark.sparkContext.broadcast(Portion.of(items.where(F.pmod(F.xxhash64("words"), F.lit(portions)) == portion).toArrow()))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                words = words_of(block.column("text"), _BREAKS)
+                hashes = words.hashes(_FOLD)
+                row, item, start, end = shared.value.passages(hashes, words.first, threshold)
+                score = _scores(shared.value, item, hashes, start, end, threshold)
+                held = score > 0
+                if held.any():
+                    keys = row_keys(block, words_of(block.column("text")))[1].view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[row[held]]), block.column("doc_id").take(pa.array(row[held])),
+                         pa.array(shared.value.ids[item[held]], pa.int64()), pa.array(score[held])], ["key", "doc_id", "item_id", "score"])
+
+        return texts.mapInArrow(run, "key long, doc_id long, item_id long, score double")
+
+    return (reduce(DataFrame.unionByName, map(found, range(portions)))
+            .groupBy("key", "doc_id", "item_id").agg(F.max("score").alias("score")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> DataFrame:

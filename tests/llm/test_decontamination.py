@@ -46,3 +46,16 @@ def test_planted_items_are_found_and_others_left(spark):
     assert kept.columns == df.columns
     assert {r.doc_id for r in kept.collect()} == {d[0] for d in docs} - {i for i, _ in planted} - {None}
     assert dec.leaks(df, bench.limit(0)).count() == 0 and dec.leaks(df.limit(0), bench).count() == 0
+
+
+def test_edited_copies_are_found_beside_exact_ones(spark, monkeypatch):
+    # Texts made up for the test: every sixth word of the item is another one in its copy.
+    item = [f"w{i}" for i in range(20)]
+    copy = [f"new{i}" if i % 6 == 5 else w for i, w in enumerate(item)]
+    other = [f"v{i}" for i in range(30)]
+    docs = spark.createDataFrame([(1, " ".join(["before", *copy, "after"])), (2, " ".join(item)), (3, "w0 w1 w2 and no more")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(other))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.score) for r in dec.leaks(docs, bench).collect()} == {(1, 7, 0.775), (2, 7, 1.0)}
+    assert [r.doc_id for r in dec.leaks(docs.where("doc_id = 1"), bench).collect()] == [1]
+    monkeypatch.setattr(dec, "PORTION", 10)
+    assert dec.leaks(docs, bench).count() == 2
