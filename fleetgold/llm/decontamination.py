@@ -4,7 +4,8 @@ Every run of three words of a test item is a seed. Where a document holds one,
 the passage around it is aligned with the item by Smith-Waterman, so edited
 and paraphrased copies score as well as exact ones. Most passages only share a
 common phrase; they hold too few of the item's words to reach the threshold
-and are passed over before the alignment. Test items go to the documents, a
+and are passed over before the alignment. Very short items count only as exact
+copies: all their words together are their one seed. Test items go to the documents, a
 portion at a time, so no text is shuffled.
 """
 
@@ -24,7 +25,7 @@ from fleetgold.llm.text import blocks, fold_ascii, ranges, span_hashes, words_of
 from fleetgold.runtime import materialize, run_folder
 
 SEED = 3
-#: Items of fewer words cannot be told from common phrases.
+#: Edited copies of items of fewer words cannot be told from common phrases.
 LEAST_WORDS = 8
 #: Words of the items that are looked for in one reading of the documents, about.
 PORTION = 1 << 21
@@ -43,7 +44,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
         for block in blocks(batches):
             words = words_of(block.column("text"), _BREAKS)
             lists = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(words.hashes(_FOLD).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([block.column("item_id"), lists], ["item_id", "words"]).filter(pa.array(words.counts >= LEAST_WORDS))
+            yield pa.RecordBatch.from_arrays([block.column("item_id"), lists], ["item_id", "words"]).filter(pa.array(words.counts > 0))
 
     return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(run, "item_id long, words array<long>")
 
@@ -60,6 +61,7 @@ class Portion:
     seeds: np.ndarray
     owner: np.ndarray
     slots: np.ndarray
+    lengths: list[int]
 
     @classmethod
     def of(cls, items: pa.Table) -> Portion:
@@ -67,23 +69,27 @@ class Portion:
         words = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
         first = np.cumsum(size) - size
-        starts, owner = ranges(first, size - SEED + 1), np.repeat(np.arange(len(size)), size - SEED + 1)
-        seeds = span_hashes(words, starts, starts + SEED)
+        length = np.where(size < LEAST_WORDS, size, SEED)
+        n = size - length + 1
+        starts, owner = ranges(first, n), np.repeat(np.arange(len(size)), n)
+        seeds = span_hashes(words, starts, starts + length[owner])
         order = np.lexsort((owner, seeds))
         seeds, owner = seeds[order], owner[order]
         new = np.append(True, (seeds[1:] != seeds[:-1]) | (owner[1:] != owner[:-1]))[:len(seeds)]
         slots = np.zeros(_SLOTS, bool)
         slots[seeds % np.uint64(_SLOTS)] = True
-        return cls(items["item_id"].to_numpy(), words, first, size, seeds[new], owner[new], slots)
+        return cls(items["item_id"].to_numpy(), words, first, size, seeds[new], owner[new], slots, np.unique(length).tolist())
 
     def passages(self, hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """Where texts share a seed with an item: text, item, and the start and
         end of all words that an alignment through the seed could reach."""
-        n = np.maximum(np.diff(first) - SEED + 1, 0)
-        at = ranges(first[:-1], n)
-        runs = span_hashes(hashes, at, at + SEED)
-        some = self.slots[runs % np.uint64(_SLOTS)]
-        at, runs = at[some], runs[some]
+        hits = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for length in self.lengths:
+            at = ranges(first[:-1], np.maximum(np.diff(first) - length + 1, 0))
+            runs = span_hashes(hashes, at, at + length)
+            some = self.slots[runs % np.uint64(_SLOTS)]
+            hits.append((at[some], runs[some]))
+        at, runs = (np.concatenate(x) for x in zip(*hits, strict=True))
         low = np.searchsorted(self.seeds, runs)
         n = np.searchsorted(self.seeds, runs, "right") - low
         item, at = self.owner[ranges(low, n)], np.repeat(at, n)
@@ -91,7 +97,7 @@ class Portion:
         order = np.lexsort((at, item, row))
         item, at, row = item[order], at[order], row[order]
         # An item's words can stand apart by as many others as its score allows.
-        reach = np.ceil(self.size[item] * (3 - 2 * threshold)).astype(np.int64)
+        reach = np.ceil(self.size[item] * max(1, 3 - 2 * threshold)).astype(np.int64)
         new = np.append(True, (np.diff(row) > 0) | (np.diff(item) != 0) | (np.diff(at) > 2 * reach[1:]))[:len(at)]
         low = np.flatnonzero(new)
         high = np.append(low[1:], len(at))[:len(low)] - 1
@@ -140,8 +146,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> Data
     ``benchmark`` (``item_id``, ``text``) with an alignment score of at least
     ``threshold`` of the item's length; an exact copy scores 1.
 
-    A copy has to share three words in a row with its item. Items of fewer
-    than 8 words and null texts are passed over. Rows that share a ``doc_id``
+    A copy has to share three words in a row with its item, and all words in a
+    row if the item has fewer than 8. Null texts are passed over. Rows that share a ``doc_id``
     are judged one by one; ``key`` names a row by id and words.
     """
     spark = docs.sparkSession

@@ -59,3 +59,9 @@ def test_edited_copies_are_found_beside_exact_ones(spark, monkeypatch):
     assert [r.doc_id for r in dec.leaks(docs.where("doc_id = 1"), bench).collect()] == [1]
     monkeypatch.setattr(dec, "PORTION", 10)
     assert dec.leaks(docs, bench).count() == 2
+
+
+def test_short_items_are_found_as_exact_copies_only(spark):
+    docs = spark.createDataFrame([(1, "Well: who wrote Faust?"), (2, "who wrote the Faust"), (3, "Faust"), (4, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote Faust"), (2, "wrote the"), (3, ""), (4, None)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.score) for r in dec.leaks(docs, bench).collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
