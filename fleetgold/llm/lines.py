@@ -1,12 +1,14 @@
 """Removing runs of lines that an earlier document already holds.
 
 Lines become ids, and prefix doubling names the runs of 1, 2, 4, ... lines
-from each line on, each from the names of its halves. Suffixes with equal
-names form the intervals of a suffix array whose common prefix is at least
-that long, so a shared name is a repeated run. Names depend on a run's lines
-alone: every document is named where it is read, and only the intervals are
-found by a shuffle. A run counts once it holds ``min_words`` words; longer
-repeats are chains of such runs, which join into maximal ones.
+from each line on, each from the names of its halves. A run of any other
+length is named by the two such runs that cover it. Suffixes with equal names
+form the intervals of a suffix array whose common prefix is at least that
+long, so a shared name is a repeated run. Names depend on a run's lines alone:
+every document is named where it is read, and only the intervals are found by
+a shuffle. From each line on, and back from each line, the fewest lines that
+hold ``min_words`` words are looked for; every longer repeat is a chain of
+such runs, which join into the whole of it.
 """
 
 from __future__ import annotations
@@ -19,40 +21,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgold.llm.copies import covered, repeated, with_earlier
-from fleetgold.llm.text import Words, blocks, mix, words_of
+from fleetgold.llm.text import BASE, Words, blocks, mix, words_of
 
 NEWLINE = np.zeros(256, bool)
 NEWLINE[[0x0A, 0x0D]] = True
 
 
 def _runs(texts: pa.Array, min_words: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All lines with words, and the runs that count: name, row, first line
-    and number of lines. From each line on and back from each line there is
-    one run, the shortest by doubling with enough words."""
+    """All lines, and the runs that count, in order: name, row, first line and
+    number of lines. From each line on and back from each line there is one
+    run, the shortest with enough words."""
     lines, words = words_of(texts, NEWLINE), words_of(texts)
-    before = np.searchsorted(words.starts, lines.starts)
-    weight = np.searchsorted(words.starts, lines.ends) - before
+    weight = np.searchsorted(words.starts, lines.ends) - np.searchsorted(words.starts, lines.starts)
     total = np.concatenate([[0], np.cumsum(weight)])
     row = np.repeat(np.arange(len(lines.counts)), lines.counts)
-    last = lines.first[1:][row] if len(row) else row
-    at, name, size = np.arange(len(row)), lines.hashes(), 1
-    found = []
-    while len(name):
-        fits = at + size <= last[at]
-        heavy = total[np.minimum(at + size, len(row))] - total[at] >= min_words
-        half = size // 2
-        # Forward: half of it was too light. Backward: the same for its second half.
-        light = (total[np.minimum(at + half, len(row))] - total[at] < min_words) if half else np.ones(len(at), bool)
-        end = np.minimum(at + size, len(row))
-        tail = (total[end] - total[np.minimum(at + size - half, len(row))] < min_words) if half else light
-        take = fits & heavy & (light | tail)
-        found.append((name[take], at[take], np.full(take.sum(), size)))
-        if not (fits & ~heavy).any():
-            break
-        joined = mix(name[:-size] * np.uint64(3) + name[size:]) if len(name) > size else name[:0]
-        name, at, size = joined, at[:len(joined)], size * 2
-    name, at, size = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.uint64), row, row)
-    return lines, name, row[at] if len(at) else at, at, size
+    line = np.arange(len(row))
+    end = np.maximum(np.searchsorted(total, total[:-1] + min_words), line + 1)
+    start = np.minimum(np.searchsorted(total, total[1:] - min_words, "right") - 1, line)
+    onward, back = end <= lines.first[1:][row], start >= lines.first[row]
+    runs = np.stack([np.append(line[onward], start[back]), np.append(end[onward], line[back] + 1)])
+    runs = runs[:, np.lexsort(runs[::-1])]
+    # A run that is the shortest both ways counts once.
+    at, end = runs[:, np.append(True, (np.diff(runs) != 0).any(0))[:runs.shape[1]]]
+    size, names = end - at, np.zeros(len(at), np.uint64)
+    name, half = lines.hashes(), 1
+    while (size >= half).any():
+        some = np.flatnonzero((size >= half) & (size < 2 * half))
+        names[some] = mix(name[at[some]] * np.uint64(3) + name[end[some] - half] + size[some].astype(np.uint64) * np.uint64(BASE))
+        name, half = mix(name[:-half] * np.uint64(3) + name[half:]), half * 2
+    return lines, names, row[at], at, size
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:

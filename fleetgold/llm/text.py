@@ -48,7 +48,7 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < n:
+    if len(_powers.get(base, ())) < max(n, 1):
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=np.uint64)

@@ -56,3 +56,24 @@ def test_later_copies_of_line_runs_go(spark):
     assert got == {1: docs[0][1], 2: "new\nnew end", 3: docs[2][1], 4: "\nrest", 5: docs[4][1], 6: "é\nü", 7: None, 8: "",
                    None: "", 9: f"{long}é"}
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_runs_of_any_number_of_lines_go_whole(spark):
+    """Against a plain search for runs of lines that an earlier text holds."""
+    rng = random.Random(5)
+    line = lambda: " ".join(str(rng.randrange(10**9)) for _ in range(rng.randint(1, 6)))
+    footers = [["a b c d", "e f g h", "i j k l"], *([line() for _ in range(rng.randint(2, 9))] for _ in range(12))]
+    texts = [[line(), *footers[i % 13], line(), *rng.choice(footers), line()] for i in range(60)]
+    seen, expected = set(), {}
+    for i, lines in enumerate(texts):
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= 10]
+        gone = set()
+        for a, b in sorted(runs):
+            if tuple(lines[a:b]) in seen:
+                gone.update(range(a, b))
+            seen.add(tuple(lines[a:b]))
+        expected[i] = [x for k, x in enumerate(lines) if k not in gone]
+    docs = [(i, "\n".join(x), 0, "r", 1) for i, x in enumerate(texts)]
+    got = {r.doc_id: r.text.splitlines() for r in without_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert got == expected
+    assert "a b c d" in got[0] and "a b c d" not in got[13]
