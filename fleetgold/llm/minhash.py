@@ -4,7 +4,9 @@ ProbMinHash: every distinct run of five words sends exponential arrivals at a
 rate given by its weight to random registers, and the earliest arrival owns a
 register. Two texts agree on a register with their probability Jaccard
 similarity. Runs of equal registers (bands) bring candidates together; these
-are then compared by the exact Jaccard similarity of their word runs.
+are then compared by the exact Jaccard similarity of their distinct word runs.
+With equal weights, registers agree just as often as that similarity says. A
+text that repeats word runs has a second signature, weighted by how often.
 """
 
 from __future__ import annotations
@@ -65,18 +67,28 @@ def signatures(row: np.ndarray, runs: np.ndarray, weight: np.ndarray, n: int, re
     return owner.reshape(n, registers)
 
 
+def _bands(signature: np.ndarray) -> np.ndarray:
+    n = len(signature)
+    bands = span_hashes(signature.ravel(), *(np.arange(n * BANDS) * BAND_ROWS + x for x in (0, BAND_ROWS)))
+    return mix(bands.reshape(-1, BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         words = words_of(block.column("text"))
         row, runs, count = _shingles(words)
-        sig = signatures(row, runs, 1 + np.log(count), block.num_rows, BANDS * BAND_ROWS)
-        bands = span_hashes(sig.ravel(), *(np.arange(block.num_rows * BANDS) * BAND_ROWS + x for x in (0, BAND_ROWS)))
-        bands = mix(bands.reshape(-1, BANDS) + np.arange(BANDS, dtype=np.uint64))
+        bands = list(_bands(signatures(row, runs, np.ones(len(runs)), block.num_rows, BANDS * BAND_ROWS)))
+        # Without repeats both signatures are the same.
+        repeats = np.unique(row[count > 1])
+        own = np.isin(row, repeats)
+        weighted = signatures(np.searchsorted(repeats, row[own]), runs[own], 1 + np.log(count[own]), len(repeats), BANDS * BAND_ROWS)
+        for i, more in zip(repeats.tolist(), _bands(weighted), strict=True):
+            bands[i] = np.union1d(bands[i], more)
         text, key = row_keys(block, words)
         some = words.counts > 0
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id").filter(pa.array(some)), pa.array(text[some].view(np.int64)),
-             pa.array(key[some].view(np.int64)), pa.array(list(bands[some].view(np.int64)), pa.list_(pa.int64()))],
+             pa.array(key[some].view(np.int64)), pa.array([bands[i] for i in np.flatnonzero(some).tolist()], pa.list_(pa.int64()))],
             ["doc_id", "copy", "key", "bands"])
 
 

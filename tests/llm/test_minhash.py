@@ -61,3 +61,16 @@ def test_registers_agree_with_probability_jaccard():
     row = np.repeat([0, 1], 2000)
     sig = minhash.signatures(row, np.concatenate([a, b]), np.ones(4000), 2, 4096)
     assert abs((sig[0] == sig[1]).mean() - 1500 / 2500) < 0.04
+
+
+def test_copies_that_repeat_a_passage_are_found(spark):
+    # Texts made up for the test: one of each pair holds half of what they share fifty times.
+    rng = random.Random(3)
+    fresh = lambda n: [str(rng.randrange(10**9)) for _ in range(n)]
+    docs = []
+    for i in range(0, 160, 2):
+        half, rest = fresh(100), fresh(100)
+        docs += [(i, " ".join(half + rest + fresh(20)), "k", 1), (i + 1, " ".join(half * 50 + rest + fresh(20)), "k", 1)]
+    assert all(len(shingles(a[1]) & shingles(b[1])) >= 0.8 * len(shingles(a[1]) | shingles(b[1])) for a, b in zip(docs[::2], docs[1::2], strict=True))
+    got = {r.doc_id: r.class_id for r in minhash.near_copies(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert got == {i: i - i % 2 for i in range(160)}
