@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 BITS = 26  # 8 MB, and at most 2**20 rows of 64 bits to the driver
 
 
+def bits_for(keys: int, most: int = 28) -> int:
+    """Size that lets about one in eight other keys through; beyond 2**25 keys
+    more pass (32 MB is the largest bitmap sent out)."""
+    return min(most, max(16, keys.bit_length() + 3))
+
+
 def bitmap_of(keys: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
     """The bitmap of the non-null values of a long column."""
     slot: Column = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
