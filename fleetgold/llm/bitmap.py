@@ -15,9 +15,9 @@ BITS = 26  # 8 MB, and at most 2**20 rows of 64 bits to the driver
 
 
 def bits_for(keys: int, most: int = 28) -> int:
-    """Size that lets about one in eight other keys through; beyond 2**25 keys
+    """Size that lets about one in 32 to 64 other keys through; beyond 2**23 keys
     more pass (32 MB is the largest bitmap sent out)."""
-    return min(most, max(16, keys.bit_length() + 3))
+    return min(most, max(16, keys.bit_length() + 5))
 
 
 def bitmap_of(keys: DataFrame, column: str, bits: int = BITS) -> np.ndarray:

@@ -33,6 +33,8 @@ from fleetgold.llm.text import blocks, buffer_of, mix
 from fleetgold.runtime import materialize, run_folder
 
 MARK = 16
+#: Runs of a mark that are compared in one task, at most.
+CROWD = 1000
 #: Bytes of text looked at in one go, whatever the length of a document.
 STRETCH = 1 << 20
 _ODD = [np.uint64(x) for x in np.random.default_rng(13).integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)]
@@ -152,11 +154,11 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     # Second digit: the first document of each run. Marks with different runs are left.
     found = materialize(texts.mapInArrow(members, "mark long, key long, doc long"), run_folder(spark, "suffixes"))
     first = materialize(found.groupBy("mark", "key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")), run_folder(spark, "suffixes"))
-    mixed = first.groupBy("mark").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("mark")
-    open_runs = materialize(first.join(mixed, "mark").select("key", "first"), run_folder(spark, "suffixes"))
+    mixed = first.groupBy("mark").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1")
+    open_runs = materialize(first.join(mixed, "mark").select("key", "first", "mark", "runs"), run_folder(spark, "suffixes"))
     opened = spark.sparkContext.broadcast(bitmap_of(open_runs, "key", bits_for(open_runs.count())))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             for data, runs, doc in rows_of_runs(block):
                 near = np.flatnonzero(may_hold(opened.value, runs.key))
@@ -164,25 +166,18 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 text = [data[a:b].tobytes() for a, b in zip(runs.first[at].tolist(), (runs.last[at] + length).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([_long(runs.key[at]), pa.array(doc[at]), pa.array(text, pa.binary())], ["key", "first", "run"])
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = pc.binary_length(batch.column("run")).to_numpy().astype(np.int64)
-            data = np.frombuffer(b"".join(batch.column("run").to_pylist()), np.uint8)
-            n = size - length + 1
-            row = np.repeat(np.arange(len(n)), n)
-            step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            at = np.repeat(np.cumsum(size) - size, n) + step
-            window = _hashes(data, length, at) if len(at) else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [_long(window), batch.column("key").take(pa.array(row)), batch.column("first").take(pa.array(row)), pa.array(np.int64(1) << step)],
-                ["window", "key", "first", "bit"])
-
-    # Third digit: windows of the first copy of each open run.
-    pieces = materialize(texts.mapInArrow(windows, "key long, first long, run binary")
-                         .join(open_runs, ["key", "first"], "left_semi")
-                         .mapInArrow(split, "window long, key long, first long, bit long"), run_folder(spark, "suffixes"))
+    # Third digit: windows of the first copy of each open run, compared within a mark.
+    # Those of a crowded mark are dealt out one by one.
+    firsts = materialize(texts.mapInArrow(texts_of_runs, "key long, first long, run binary").join(open_runs, ["key", "first"]),
+                         run_folder(spark, "suffixes"))
+    small = (firsts.where(F.col("runs") <= CROWD).select("mark", "first", "key", "run")
+             .repartition("mark").sortWithinPartitions("mark", "first")
+             .mapInArrow(lambda batches: _seen_before(batches, length), "key long, bits long"))
+    pieces = firsts.where(F.col("runs") > CROWD).select("key", "first", "run").mapInArrow(
+        lambda batches: _split(batches, length), "window long, key long, first long, bits long")
     earliest = pieces.groupBy("window").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b").select("window", "a")
-    partly = pieces.join(earliest, "window").where("a < first").groupBy("key").agg(F.bit_or("bit").alias("bits"))
+    crowded = pieces.join(earliest, "window").where("a < first").select("key", "bits")
+    partly = small.unionByName(crowded).groupBy("key").agg(F.bit_or("bits").alias("bits"))
     everywhere = F.lit(-1).cast("long")
     known = first.join(partly, "key", "left").where("first < last or bits is not null").select("key", "first", "bits")
     lists = (found.select("key", "doc").join(known, "key")
@@ -221,6 +216,52 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     return whole.mapInArrow(cut, f"row {whole.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def _windows(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of all runs in a batch: hash, row, and number in the run."""
+    size = pc.binary_length(batch.column("run")).to_numpy().astype(np.int64)
+    data = np.frombuffer(b"".join(batch.column("run").to_pylist()), np.uint8)
+    n = size - length + 1
+    row = np.repeat(np.arange(len(n)), n)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    at = np.repeat(np.cumsum(size) - size, n) + step
+    return _hashes(data, length, at) if len(at) else np.zeros(0, np.uint64), row, step
+
+
+def _split(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every window as a row of its own, with its bit in the run."""
+    for batch in batches:
+        window, row, step = _windows(batch, length)
+        yield pa.RecordBatch.from_arrays(
+            [_long(window), batch.column("key").take(pa.array(row)), batch.column("first").take(pa.array(row)), pa.array(np.int64(1) << step)],
+            ["window", "key", "first", "bits"])
+
+
+def _seen_before(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """For runs sorted by mark, bits for the windows that a smaller document of
+    the same mark has too. What a batch leaves open is its last mark's windows."""
+    mark, windows, firsts = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        marks, first = batch.column("mark").to_numpy(), batch.column("first").to_numpy()
+        window, row, step = _windows(batch, length)
+        window = mix(window ^ marks[row].view(np.uint64))
+        if mark != marks[0]:
+            windows, firsts = windows[:0], firsts[:0]
+        every, docs = np.concatenate([windows, window]), np.concatenate([firsts, first[row]])
+        order = np.lexsort((docs, every))
+        opens = np.ones(len(order), bool)
+        opens[1:] = every[order][1:] != every[order][:-1]
+        least = np.empty(len(order), np.int64)
+        least[order] = docs[order][np.flatnonzero(opens)][np.cumsum(opens) - 1]
+        bits = np.where(least < docs, np.int64(1), np.int64(0))[len(windows):] << step
+        starts = np.flatnonzero(np.diff(row, prepend=-1))
+        bits = np.bitwise_or.reduceat(bits, starts)
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(bits)], ["key", "bits"]).filter(pa.array(bits != 0))
+        last = np.concatenate([np.full(len(windows), mark == marks[-1]), marks[row] == marks[-1]])[order] & opens
+        mark, windows, firsts = marks[-1], every[order][last], docs[order][last]
+
+
 def _row_salt(rows: np.ndarray) -> np.ndarray:
     return mix(rows.astype(np.uint64) + _ODD[3])
 

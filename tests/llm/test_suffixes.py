@@ -41,8 +41,9 @@ def made_up_texts(seed, n=150):
     return [(i, texts[i], 0, "r", 1) for i in order]
 
 
-@pytest.mark.parametrize("length", [50, 30])
-def test_repeated_bytes_equal_plain_search(spark, monkeypatch, length):
+@pytest.mark.parametrize(("length", "crowd"), [(50, 1000), (50, 3), (30, 0)])
+def test_repeated_bytes_equal_plain_search(spark, monkeypatch, length, crowd):
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
     docs = made_up_texts(length)
     out = without_repeated_bytes(spark.createDataFrame(docs, SCHEMA).repartition(5), length).collect()
     assert {r.row.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out} == plain(docs, length)
