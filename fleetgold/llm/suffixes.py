@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ from fleetgold.runtime import materialize, run_folder
 
 MARK = 16
 #: Runs of a mark that are compared in one task, at most.
-CROWD = 1000
+CROWD = 20_000
 #: Bytes of text looked at in one go, whatever the length of a document.
 STRETCH = 1 << 20
 _ODD = [np.uint64(x) for x in np.random.default_rng(13).integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)]
@@ -139,50 +140,59 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 at = _once(doc, runs.mark_key)
                 yield pa.RecordBatch.from_arrays([_long(runs.mark_key[at]), pa.array(doc[at])], ["key", "doc"])
 
-    # First digit: marks that several documents hold.
-    shared = materialize(texts.mapInArrow(marks, "key long, doc long").groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-                         .where("a < b").select("key"), run_folder(spark, "suffixes"))
-    held = spark.sparkContext.broadcast(bitmap_of(shared, "key", bits_for(shared.count())))
+    # Bitmaps choose what is looked at again. A row they let through by chance
+    # is an occurrence like any other and changes no result.
+    def sent(keys: DataFrame, column: str = "key") -> Broadcast:
+        return spark.sparkContext.broadcast(bitmap_of(keys, column, bits_for(keys.count())))
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            for _, runs, doc in rows_of_runs(block):
-                near = np.flatnonzero(may_hold(held.value, runs.mark_key))
-                at = near[_once(doc[near], runs.key[near])]
-                yield pa.RecordBatch.from_arrays([_long(runs.mark_key[at]), _long(runs.key[at]), pa.array(doc[at])], ["mark", "key", "doc"])
-
-    # Second digit: the first document of each run. Marks with different runs are left.
-    found = materialize(texts.mapInArrow(members, "mark long, key long, doc long"), run_folder(spark, "suffixes"))
-    first = materialize(found.groupBy("mark", "key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")), run_folder(spark, "suffixes"))
-    mixed = first.groupBy("mark").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1")
-    open_runs = materialize(first.join(mixed, "mark").select("key", "first", "mark", "runs"), run_folder(spark, "suffixes"))
-    opened = spark.sparkContext.broadcast(bitmap_of(open_runs, "key", bits_for(open_runs.count())))
-
-    def texts_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            for data, runs, doc in rows_of_runs(block):
-                near = np.flatnonzero(may_hold(opened.value, runs.key))
-                at = near[_once(doc[near], runs.key[near])]
-                text = [data[a:b].tobytes() for a, b in zip(runs.first[at].tolist(), (runs.last[at] + length).tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([_long(runs.key[at]), pa.array(doc[at]), pa.array(text, pa.binary())], ["key", "first", "run"])
-
-    # Third digit: windows of the first copy of each open run, compared within a mark.
-    # Those of a crowded mark are dealt out one by one.
-    firsts = materialize(texts.mapInArrow(texts_of_runs, "key long, first long, run binary").join(open_runs, ["key", "first"]),
-                         run_folder(spark, "suffixes"))
-    small = (firsts.where(F.col("runs") <= CROWD).select("mark", "first", "key", "run")
-             .repartition("mark").sortWithinPartitions("mark", "first")
-             .mapInArrow(lambda batches: _seen_before(batches, length), "key long, bits long"))
-    pieces = firsts.where(F.col("runs") > CROWD).select("key", "first", "run").mapInArrow(
-        lambda batches: _split(batches, length), "window long, key long, first long, bits long")
-    earliest = pieces.groupBy("window").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b").select("window", "a")
-    crowded = pieces.join(earliest, "window").where("a < first").select("key", "bits")
-    partly = small.unionByName(crowded).groupBy("key").agg(F.bit_or("bits").alias("bits"))
-    everywhere = F.lit(-1).cast("long")
-    known = first.join(partly, "key", "left").where("first < last or bits is not null").select("key", "first", "bits")
-    lists = (found.select("key", "doc").join(known, "key")
-             .select("doc", "key", F.when(F.col("doc") > F.col("first"), everywhere).otherwise(F.col("bits")).alias("bits"))
-             .where("bits is not null").groupBy("doc").agg(F.collect_list(F.struct("key", "bits")).alias("found")))
+    # First digit: marks that several documents hold.
+    held = sent(materialize(texts.mapInArrow(marks, "key long, doc long").groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+                            .where("a < b").select("key"), run_folder(spark, "suffixes")))
+
+    def members(by: Broadcast, column: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                for _, runs, doc in rows_of_runs(block):
+                    near = np.flatnonzero(may_hold(by.value, getattr(runs, column)))
+                    at = near[_once(doc[near], runs.key[near])]
+                    yield pa.RecordBatch.from_arrays([_long(runs.mark_key[at]), _long(runs.key[at]), pa.array(doc[at])], ["mark", "key", "doc"])
+
+        return texts.mapInArrow(run, "mark long, key long, doc long")
+
+    # Second digit: the first document of each run. In all others it is repeated whole.
+    first = materialize(members(held, "mark_key").groupBy("mark", "key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")),
+                        run_folder(spark, "suffixes"))
+    again = first.where("first < last").select("key", "first")
+    whole_runs = (members(sent(again), "key").select("key", "doc").join(again, "key").where("doc > first")
+                  .select("doc", "key", F.lit(-1).cast("long").alias("bits")))
+
+    # Third digit: marks with different runs are left. Windows of the first copy of
+    # each run are compared within the mark; those of a crowded mark are dealt out one by one.
+    mixed = materialize(first.groupBy("mark").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1"), run_folder(spark, "suffixes"))
+    crowds = mixed.where(F.col("runs") > CROWD)
+    opened, crowded = sent(mixed, "mark"), sent(crowds, "mark")
+    copy = sent(first.select(F.col("key").bitwiseXOR(F.col("first")).alias("key")))
+
+    def first_copies(of_crowds: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                for data, runs, doc in rows_of_runs(block):
+                    near = np.flatnonzero(may_hold(opened.value, runs.mark_key) & may_hold(copy.value, runs.key ^ doc.view(np.uint64))
+                                          & (may_hold(crowded.value, runs.mark_key) == of_crowds))
+                    at = near[_once(doc[near], runs.key[near])]
+                    text = [data[a:b].tobytes() for a, b in zip(runs.first[at].tolist(), (runs.last[at] + length).tolist(), strict=True)]
+                    yield pa.RecordBatch.from_arrays([_long(runs.mark_key[at]), pa.array(doc[at]), _long(runs.key[at]), pa.array(text, pa.binary())],
+                                                     ["mark", "doc", "key", "run"])
+
+        return texts.mapInArrow(run, "mark long, doc long, key long, run binary")
+
+    found = whole_runs.unionByName(first_copies(False).repartition("mark").sortWithinPartitions("mark", "doc")
+                                   .mapInArrow(lambda batches: _seen_before(batches, length), "doc long, key long, bits long"))
+    if not crowds.isEmpty():
+        pieces = first_copies(True).mapInArrow(lambda batches: _split(batches, length), "window long, doc long, key long, bits long")
+        earliest = pieces.groupBy("window").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("window", "a")
+        found = found.unionByName(pieces.join(earliest, "window").where("a < doc").select("doc", "key", "bits"))
+    lists = found.groupBy("doc").agg(F.collect_list(F.struct("key", "bits")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -232,8 +242,8 @@ def _split(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     for batch in batches:
         window, row, step = _windows(batch, length)
         yield pa.RecordBatch.from_arrays(
-            [_long(window), batch.column("key").take(pa.array(row)), batch.column("first").take(pa.array(row)), pa.array(np.int64(1) << step)],
-            ["window", "key", "first", "bits"])
+            [_long(window), batch.column("doc").take(pa.array(row)), batch.column("key").take(pa.array(row)), pa.array(np.int64(1) << step)],
+            ["window", "doc", "key", "bits"])
 
 
 def _seen_before(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -243,7 +253,7 @@ def _seen_before(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     for batch in batches:
         if not batch.num_rows:
             continue
-        marks, first = batch.column("mark").to_numpy(), batch.column("first").to_numpy()
+        marks, first = batch.column("mark").to_numpy(), batch.column("doc").to_numpy()
         window, row, step = _windows(batch, length)
         window = mix(window ^ marks[row].view(np.uint64))
         if mark != marks[0]:
@@ -257,7 +267,7 @@ def _seen_before(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         bits = np.where(least < docs, np.int64(1), np.int64(0))[len(windows):] << step
         starts = np.flatnonzero(np.diff(row, prepend=-1))
         bits = np.bitwise_or.reduceat(bits, starts)
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(bits)], ["key", "bits"]).filter(pa.array(bits != 0))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("key"), pa.array(bits)], ["doc", "key", "bits"]).filter(pa.array(bits != 0))
         last = np.concatenate([np.full(len(windows), mark == marks[-1]), marks[row] == marks[-1]])[order] & opens
         mark, windows, firsts = marks[-1], every[order][last], docs[order][last]
 
@@ -272,7 +282,9 @@ def _found(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = np.repeat(np.arange(len(lists)), sizes)
     keys = flat.field("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) ^ _row_salt(rows)
     order = np.argsort(keys)
-    return keys[order], flat.field("bits").to_numpy(zero_copy_only=False).astype(np.int64)[order]
+    keys, bits = keys[order], flat.field("bits").to_numpy(zero_copy_only=False).astype(np.int64)[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return keys[new], np.bitwise_or.reduceat(bits, new) if len(keys) else bits
 
 
 def deduplicated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
