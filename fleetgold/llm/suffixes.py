@@ -34,6 +34,8 @@ from fleetgold.llm.text import blocks, buffer_of, mix
 from fleetgold.runtime import materialize, run_folder
 
 MARK = 16
+#: Marks only say where to look, so a short hash does and makes shuffles smaller.
+SHORT = np.uint64((1 << 40) - 1)
 #: Runs of a mark that are compared in one task, at most.
 CROWD = 20_000
 #: Bytes of text looked at in one go, whatever the length of a document.
@@ -55,11 +57,10 @@ def _hashes(data: np.ndarray, size: int, at: np.ndarray | None = None) -> np.nda
 @dataclass
 class Runs:
     """Neighbouring windows with the same mark: the places of the first and last
-    window and of the mark, with a hash of the mark and of the run's text."""
+    window, with a hash of the mark and of the run's text."""
 
     first: np.ndarray
     last: np.ndarray
-    mark: np.ndarray
     mark_key: np.ndarray
     key: np.ndarray
 
@@ -96,7 +97,7 @@ def runs_of(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[Runs
             mark = lead[first].astype(np.int64)
             # Both ends cover the run, as it is shorter than two windows.
             key = mix(_hashes(piece, length, first) * _ODD[1] + _hashes(piece, length, last) * _ODD[2] + (last - first).astype(np.uint64))
-            yield Runs(first + at, last + at, mark + at, grams[mark], key)
+            yield Runs(first + at, last + at, grams[mark] & SHORT, key)
         at = to
 
 
