@@ -114,6 +114,18 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` stored, and the disk space of its shuffles given back.
+
+    Spark deletes shuffle files once the driver's garbage collector finds that no
+    plan needs them, which on an idle driver can take until the job has ended.
+    """
+    out = materialize(df, run_folder(df.sparkSession, "suffixes"))
+    del df
+    out.sparkSession.sparkContext._jvm.java.lang.System.gc()
+    return out
+
+
 def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """Each row of ``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and
     ``kept``, its remaining bytes; the row's other columns are in ``row``.
@@ -147,8 +159,8 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         return spark.sparkContext.broadcast(bitmap_of(keys, column, bits_for(keys.count())))
 
     # First digit: marks that several documents hold.
-    held = sent(materialize(texts.mapInArrow(marks, "key long, doc long").groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-                            .where("a < b").select("key"), run_folder(spark, "suffixes")))
+    held = sent(_stored(texts.mapInArrow(marks, "key long, doc long").groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+                        .where("a < b").select("key")))
 
     def members(by: Broadcast, column: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,15 +173,14 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         return texts.mapInArrow(run, "mark long, key long, doc long")
 
     # Second digit: the first document of each run. In all others it is repeated whole.
-    first = materialize(members(held, "mark_key").groupBy("mark", "key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")),
-                        run_folder(spark, "suffixes"))
+    first = _stored(members(held, "mark_key").groupBy("mark", "key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")))
     again = first.where("first < last").select("key", "first")
     whole_runs = (members(sent(again), "key").select("key", "doc").join(again, "key").where("doc > first")
                   .select("doc", "key", F.lit(-1).cast("long").alias("bits")))
 
     # Third digit: marks with different runs are left. Windows of the first copy of
     # each run are compared within the mark; those of a crowded mark are dealt out one by one.
-    mixed = materialize(first.groupBy("mark").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1"), run_folder(spark, "suffixes"))
+    mixed = _stored(first.groupBy("mark").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1"))
     crowds = mixed.where(F.col("runs") > CROWD)
     opened, crowded = sent(mixed, "mark"), sent(crowds, "mark")
     copy = sent(first.select(F.col("key").bitwiseXOR(F.col("first")).alias("key")))
