@@ -18,6 +18,7 @@ so no group is ever gathered.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -114,16 +115,11 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` stored, and the disk space of its shuffles given back.
-
-    Spark deletes shuffle files once the driver's garbage collector finds that no
-    plan needs them, which on an idle driver can take until the job has ended.
-    """
-    out = materialize(df, run_folder(df.sparkSession, "suffixes"))
-    del df
-    out.sparkSession.sparkContext._jvm.java.lang.System.gc()
-    return out
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for their way to what was found in them."""
+    for block in blocks(batches):
+        text = [zlib.compress((t or "").encode(), 1) for t in block.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([block.column("row"), block.column("doc"), pa.array(text, pa.binary())], ["row", "doc", "packed"])
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -147,6 +143,9 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         for runs in runs_of(data, offsets, length):
             yield data, runs, ids[np.searchsorted(offsets, runs.first, "right") - 1]
 
+    def stored(df: DataFrame) -> DataFrame:
+        return materialize(df, run_folder(spark, "suffixes"))
+
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             for _, runs, doc in rows_of_runs(block):
@@ -159,7 +158,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         return spark.sparkContext.broadcast(bitmap_of(keys, column, bits_for(keys.count())))
 
     # First digit: marks that several documents hold.
-    held = sent(_stored(texts.mapInArrow(marks, "key long, doc long").groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+    held = sent(stored(texts.mapInArrow(marks, "key long, doc long").groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
                         .where("a < b").select("key")))
 
     def members(by: Broadcast, column: str) -> DataFrame:
@@ -173,14 +172,14 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         return texts.mapInArrow(run, "mark long, key long, doc long")
 
     # Second digit: the first document of each run. In all others it is repeated whole.
-    first = _stored(members(held, "mark_key").groupBy("mark", "key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")))
+    first = stored(members(held, "mark_key").groupBy("mark", "key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")))
     again = first.where("first < last").select("key", "first")
     whole_runs = (members(sent(again), "key").select("key", "doc").join(again, "key").where("doc > first")
                   .select("doc", "key", F.lit(-1).cast("long").alias("bits")))
 
     # Third digit: marks with different runs are left. Windows of the first copy of
     # each run are compared within the mark; those of a crowded mark are dealt out one by one.
-    mixed = _stored(first.groupBy("mark").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1"))
+    mixed = stored(first.groupBy("mark").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1"))
     crowds = mixed.where(F.col("runs") > CROWD)
     opened, crowded = sent(mixed, "mark"), sent(crowds, "mark")
     copy = sent(first.select(F.col("key").bitwiseXOR(F.col("first")).alias("key")))
@@ -207,8 +206,9 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     lists = found.groupBy("doc").agg(F.collect_list(F.struct("key", "bits")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            data, offsets = buffer_of(block.column("text"))
+        for block in blocks(batches, "packed", 1 << 20):
+            texts = [zlib.decompress(t) for t in block.column("packed").to_pylist()]
+            data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
             keys, bits = _found(block.column("found"))
             gone = np.zeros(len(data), bool)
             for runs in runs_of(data, offsets, length) if len(keys) else ():
@@ -233,9 +233,11 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 [block.column("row"), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
                  pa.array(kept, pa.binary())], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text",
-                        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc")).join(lists, "doc", "left").select("row", "text", "found")
-    return whole.mapInArrow(cut, f"row {whole.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"),
+                       F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
+    kind = rows.schema["row"].dataType.simpleString()
+    whole = rows.mapInArrow(_packed, f"row {kind}, doc long, packed binary").join(lists, "doc", "left").select("row", "packed", "found")
+    return whole.mapInArrow(cut, f"row {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def _windows(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
