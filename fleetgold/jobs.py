@@ -13,12 +13,13 @@ from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgold import pipeline
 from fleetgold.config import DEFAULT, FleetParams
-from fleetgold.plans import audits, gold, registry, reports, staging
+from fleetgold.plans import audits, credit_model, gold, history, matching, registry, reports, sketches, staging
 from fleetgold.runtime import materialize, run_folder
-from fleetgold.sources import InputTables, selection
+from fleetgold.sources import InputTables, selection, sinks
 
 
 class Inputs:
@@ -459,6 +460,63 @@ def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.identity_clusters(i.registry, i.crosswalk)
 
 
+def catch_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catch roll-up as known on each past snapshot date, stored so that a
+    single date can be replaced."""
+    i = Inputs(spark, tables_dir)
+    out = out_dir or run_folder(spark, "catch_backfill")
+    rows = history.catch_as_known(i.landings, i.vessels, i.params)
+    sinks.replace_dates(rows, i.vessels.select(F.col("snapshot_date").alias("as_of")), out, "as_of")
+    return sinks.read_dates(spark, out, rows.schema, "as_of")
+
+
+def owner_at_catch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch per vessel, year and the owner on the day of the catch."""
+    i = Inputs(spark, tables_dir)
+    return history.owner_at_catch(i.tables.landings(), i.vessels)
+
+
+def collateral_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessels that left a debtor of the focal lender between two snapshots."""
+    i = Inputs(spark, tables_dir)
+    return history.collateral_departures(i.vessels, materialize(i.banks, run_folder(spark, "bank_segments")))
+
+
+def landing_owner_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing line with the one registry vessel that its call sign or id finds."""
+    i = Inputs(spark, tables_dir)
+    return matching.recover_owners(i.landings, i.vessels, i.params)
+
+
+def lender_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per lender, however its name is spelled, with debtors and claims."""
+    i = Inputs(spark, tables_dir)
+    return matching.lender_master(staging.lien_holders(i.tables.liens(), i.params))
+
+
+def deterioration_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each company's chance of a loss or negative equity in the next year. The
+    model and its log loss on the judged year are stored beside each other."""
+    i = Inputs(spark, tables_dir)
+    out = out_dir or run_folder(spark, "deterioration_model")
+    rows = materialize(credit_model.with_outcomes(credit_model.company_years(i.fin, i.catch)), run_folder(spark, "company_years"))
+    model, share = credit_model.fit(rows), credit_model.base_share(rows)
+    if model:
+        model.save(f"{out}/model")
+    scores = materialize(credit_model.score(rows, model, share), f"{out}/scores")
+    materialize(credit_model.log_loss(scores, share), f"{out}/log_loss")
+    return scores
+
+
+def fleet_sketches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct vessels per month and trailing year, from stored day summaries."""
+    out = out_dir or run_folder(spark, "fleet_sketches")
+    days = sketches.day_sketches(Inputs(spark, tables_dir).tables.landings())
+    days = materialize(days, run_folder(spark, "day_sketches"))
+    sinks.replace_dates(days, days.select("siste_fangstdato"), out, "siste_fangstdato")
+    return sketches.vessels_by_month(sinks.read_dates(spark, out, sketches.DAY_SKETCHES, "siste_fangstdato"))
+
+
 # ---------------------------------------------------------------------------
 # The daily build (outputs go to a fresh folder under the checkpoint root)
 

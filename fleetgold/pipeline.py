@@ -17,7 +17,7 @@ Order of work:
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from fleetgold.plans import audits, gold, staging
 from fleetgold.runtime import materialize, run_folder
 from fleetgold.schemas import GOLD_TABLES
 from fleetgold.sources import sinks
-from fleetgold.sources.tables import InputTables
+from fleetgold.sources.tables import SERIES, InputTables
 
 MANIFEST_COLS = ["output", "rows", "cols", "uploaded_at"]
 
@@ -83,17 +83,18 @@ def manifest(tables: dict[str, DataFrame], run_time: datetime) -> DataFrame:
 def gold_build(spark: SparkSession, tables_dir: str, out_dir: str,
                run_time: datetime | None = None, params: FleetParams = DEFAULT,
                locations=None, only: Sequence[str] | None = None,
-               series: Collection[str] = ()) -> DataFrame:
+               series: Collection[str] = (), tables: InputTables | None = None) -> DataFrame:
     """Run the daily build and return the manifest stored for its run date.
 
     ``locations`` and ``series`` say where inputs lie and which of them are
-    folders of files; see :class:`~fleetgold.sources.InputTables`.
+    folders of files; see :class:`~fleetgold.sources.InputTables`, which can also
+    be passed ready-made as ``tables``.
 
     ``only`` publishes just the named tables and writes no manifest (a
     partial run, invisible to readers until a full run commits).
     """
     run_time = run_time or utc_now()
-    tables = InputTables(spark, tables_dir, locations, series=series, params=params)
+    tables = tables or InputTables(spark, tables_dir, locations, series=series, params=params)
     audits.input_schema_check(spark, tables)
     lazy = gold_tables(spark, tables, params, work=run_folder(spark, "gold_build"))
     version = sinks.new_version(run_time)
@@ -124,6 +125,21 @@ def gold_build(spark: SparkSession, tables_dir: str, out_dir: str,
     return stored_manifest(spark, out_dir, run_date)
 
 
+def build_from_files(spark: SparkSession, locations: Mapping[str, str], out_dir: str,
+                     run_time: datetime | None = None, params: FleetParams = DEFAULT) -> DataFrame:
+    """The daily build over inputs that arrive as files, each at its own location.
+
+    Registry, landings, radio and ledger locations are folders with one file per
+    snapshot, year, month or day. What was selected and read is logged first, under
+    ``<out_dir>/inputs/``, and returned; the manifest is written last.
+    """
+    tables = InputTables(spark, out_dir, locations, series=SERIES, params=params)
+    run_time = run_time or utc_now()
+    log = materialize(tables.log(), f"{out_dir.rstrip('/')}/inputs/{sinks.new_version(run_time)}")
+    gold_build(spark, out_dir, out_dir, run_time, params, tables=tables)
+    return log
+
+
 def stored_manifest(spark: SparkSession, out_dir: str, run_date: str) -> DataFrame:
     """The committed manifest of one run date."""
     return (sinks.read_manifests(spark, out_dir)

@@ -9,8 +9,11 @@ parameter, reach the driver to build the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def file_catalog(spark: SparkSession, prefix: str, glob: str = "*.parquet") -> DataFrame:
@@ -54,6 +57,43 @@ def largest_members(spark: SparkSession, prefix: str, k: int,
     return [r["member"] for r in rows]
 
 
+def fullest_members(spark: SparkSession, prefix: str, k: int, glob: str = "*.parquet") -> list[str]:
+    """Paths of the ``k`` members with most rows, ties to the smaller name.
+    Rows are counted from file footers."""
+    members = file_catalog(spark, prefix, glob)
+    rows = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).parquet(prefix)
+            .select(member_name(prefix).alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n_rows")))
+    chosen = (members.join(rows, "name", "left").orderBy(F.desc_nulls_last("n_rows"), F.asc("name")).limit(k).select("member").collect())
+    return [r["member"] for r in chosen]
+
+
+def readable_members(spark: SparkSession, paths: list[str], schema: T.StructType) -> list[str]:
+    """Those of ``paths`` that can be read to the end. All are read at once; only
+    if that fails are halves tried, down to the damaged files."""
+    if not paths:
+        return []
+    try:
+        reader = spark.read.schema(schema).option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "false")
+        reader.parquet(*paths).write.format("noop").mode("overwrite").save()
+        return paths
+    except (PySparkException, Py4JJavaError) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise  # not the file's fault
+    if len(paths) == 1:
+        return []
+    half = len(paths) // 2
+    return readable_members(spark, paths[:half], schema) + readable_members(spark, paths[half:], schema)
+
+
+def member_name(location: str) -> Column:
+    """Name of the file or folder directly under ``location`` that the current
+    row was read from."""
+    # The path is given as a URI, in which + stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_extract(path, "/" + _escape(_strip_scheme(location.rstrip("/")).lstrip("/")) + "/([^/]+)", 1)
+    return F.when(rel != "", rel)
+
+
 def last_members(spark: SparkSession, prefix: str, n: int,
                  glob: str = "*.parquet") -> list[str]:
     """Paths of the ``n`` members with the greatest names."""

@@ -76,3 +76,27 @@ def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     if not rows or rows[0]["v"] is None:
         raise FileNotFoundError(f"no committed version of {table} under {out_dir}")
     return spark.read.parquet(table_path(out_dir, table, rows[0]["v"]))
+
+
+def replace_dates(df: DataFrame, dates: DataFrame, out_dir: str, date_col: str) -> None:
+    """Write the rows of ``dates`` (one column, ``date_col``) in place of what a
+    table held for them; rows of other dates stay as they are.
+
+    Each call adds a version of its dates. A list of dates, written after the
+    rows, makes the version count, so a date can also become empty and a
+    stopped call changes nothing.
+    """
+    version = f"{time.time_ns():020d}"
+    out = out_dir.rstrip("/")
+    (df.withColumn("version", F.lit(version)).sortWithinPartitions(date_col)
+     .write.mode("append").partitionBy("version").parquet(f"{out}/rows"))
+    (dates.select(date_col).distinct().withColumn("version", F.lit(version)).coalesce(1)
+     .write.mode("append").parquet(f"{out}/dates"))
+
+
+def read_dates(spark: SparkSession, out_dir: str, schema: T.StructType, date_col: str) -> DataFrame:
+    """The table kept by :func:`replace_dates`: of each date its newest version."""
+    out = out_dir.rstrip("/")
+    newest = (spark.read.parquet(f"{out}/dates").groupBy(date_col).agg(F.max("version").alias("version")))
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())])).parquet(f"{out}/rows")
+    return rows.join(newest, [date_col, "version"], "left_semi").select(*schema.names)

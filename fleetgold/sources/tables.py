@@ -3,15 +3,17 @@
 A table location is either one Parquet file or a directory of them (for
 landings, Hive-style ``year=YYYY`` folders, so a year filter prunes whole
 folders). Inputs that arrive as a series of files are read from the files that
-count: the newest registry file, the largest radio files, the last ledger days. By default input ``name`` lives at ``<root>/<name>.parquet``; pass
+count: the newest registry file, the landing files of the catch years, the radio
+files with most rows, the last ledger days. By default input ``name`` lives at ``<root>/<name>.parquet``; pass
 ``locations`` to point any input elsewhere (any URI Spark can read).
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgold.config import DEFAULT, FleetParams
@@ -19,7 +21,7 @@ from fleetgold.schemas import INPUT_NAMES, INPUT_SCHEMAS
 from fleetgold.sources import catalog
 
 #: Inputs that can be delivered as a series of files.
-SERIES = ("vessels", "nsr", "ledger")
+SERIES = ("vessels", "landings", "nsr", "ledger")
 
 
 class InputTables:
@@ -46,6 +48,7 @@ class InputTables:
         self.params = params
         self.file_columns = ({"nsr": "source_file"} if "nsr" in self.series else {}) | dict(file_columns or {})
         self._members: dict[str, list[str]] = {}
+        self._readable: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         if name not in INPUT_SCHEMAS:
@@ -60,34 +63,57 @@ class InputTables:
             prefix = self.path(name)
             if name == "vessels":
                 chosen = [catalog.latest_member(self.spark, prefix)]
+            elif name == "landings":
+                year = F.regexp_extract("name", r"(\d{4})", 1)
+                chosen = sorted(r["member"] for r in catalog.file_catalog(self.spark, prefix).where(
+                    year.isin([str(y) for y in self.params.catch_year_list])).select("member").collect())
             elif name == "nsr":
-                chosen = catalog.largest_members(self.spark, prefix, self.params.crosswalk_files)
+                chosen = catalog.fullest_members(self.spark, prefix, self.params.crosswalk_files)
             else:
                 chosen = catalog.last_members(self.spark, prefix, self.params.ledger_files)
             self._members[name] = chosen
         return self._members[name]
 
-    def _reader(self, name: str) -> DataFrameReader:
-        skip = name == "ledger" and name in self.series
-        return self.spark.read.option("ignoreCorruptFiles", str(skip).lower())
+    def readable(self, name: str) -> list[str]:
+        """The members that are read: a damaged daily ledger file is skipped whole."""
+        if name != "ledger" or name not in self.series:
+            return self.members(name)
+        if name not in self._readable:
+            self._readable[name] = catalog.readable_members(self.spark, self.members(name), INPUT_SCHEMAS[name])
+        return self._readable[name]
 
     def read(self, name: str) -> DataFrame:
         """The whole input, read with its declared schema."""
+        schema, paths = INPUT_SCHEMAS[name], self.readable(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema)
+        if name == "landings" and name in self.series:
+            # The year may stand in the folder's name only.
+            return reader.option("basePath", self.path(name)).parquet(*paths).select(*schema.names)
         col = self.file_columns.get(name)
-        reader = self._reader(name).schema(INPUT_SCHEMAS[name])
         if not col:
-            return reader.parquet(*self.members(name))
+            return reader.parquet(*paths)
         # A series of files, each possibly a folder of parts: list them all.
-        df = reader.option("recursiveFileLookup", "true").parquet(*self.members(name))
-        return df.withColumn(col, F.coalesce(F.col(col), member_name(self.path(name))))
+        df = reader.option("recursiveFileLookup", "true").parquet(*paths)
+        return df.withColumn(col, F.coalesce(F.col(col), catalog.member_name(self.path(name))))
 
     def read_as_found(self, name: str) -> DataFrame:
         """The input with the schema its files declare (for schema checks)."""
         if name not in self.series:
             return self.spark.read.parquet(self.path(name))
-        df = self._reader(name).option("mergeSchema", "true").parquet(*self.members(name))
+        if not self.readable(name):
+            return self.read(name)
+        df = self.spark.read.option("mergeSchema", "true").option("basePath", self.path(name)).parquet(*self.readable(name))
         col = self.file_columns.get(name)
-        return df if not col or col in df.columns else df.withColumn(col, member_name(self.path(name)))
+        return df if not col or col in df.columns else df.withColumn(col, catalog.member_name(self.path(name)))
+
+    def log(self) -> DataFrame:
+        """Per input: files selected, files read, and rows in the files read."""
+        parts = [self.read(n).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(n).alias("input"), F.lit(len(self.members(n))).cast("long").alias("files_selected"),
+            F.lit(len(self.readable(n))).cast("long").alias("files_read"), "rows") for n in INPUT_NAMES]
+        return reduce(DataFrame.unionByName, parts)
 
     # Convenience readers -------------------------------------------------
     def vessels(self) -> DataFrame:
@@ -122,15 +148,3 @@ class InputTables:
 
     def ledger(self) -> DataFrame:
         return self.read("ledger")
-
-
-def member_name(location: str) -> Column:
-    """Name of the file or folder directly under ``location`` that the current
-    row was read from."""
-    base = location.rstrip("/").split("://", 1)[-1].lstrip("/")
-    rel = F.regexp_extract(F.col("_metadata.file_path"), "/" + _escape(base) + "/([^/]+)", 1)
-    return F.when(rel != "", rel)
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)

@@ -10,8 +10,12 @@ the current result as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from fleetgold.config import DEFAULT, FleetParams
 from fleetgold.functions import fixed_point, rounded_ratio, sorted_distinct_join
@@ -98,6 +102,43 @@ def ledger_dedup_merge(spark: SparkSession, feed: str, work: str) -> DataFrame:
     return read_upserted(spark, target, ["event_id"], LEDGER_COLS)
 
 
+ALERT_COLS = ["event_id", "orgnr", "summary", "valid_time", "file_date"]
+
+
+def _first_arrival(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The row that an event first arrived as; nothing for an event seen before."""
+    rows = pd.concat(list(copies))
+    if state.exists:
+        return
+    state.update((True,))
+    if len(rows) > 1:
+        rows = rows.sort_values(["file_date", "valid_time", "summary", "orgnr", "data_source"], ascending=[True, *[False] * 4])
+    yield rows[:1]
+
+
+def borrower_alert_stream(spark: SparkSession, feed: str, work: str, banks: DataFrame,
+                          params: FleetParams = DEFAULT) -> DataFrame:
+    """One alert per public announcement about a debtor of the focal lender.
+
+    An event counts as it first arrived: the copy of the earliest daily file, in
+    it the one with the latest time, then the greatest summary. Files should come
+    in order of their date; all that wait are taken together. What was seen is kept in the stream's
+    state and alerts are appended through the sink's commit log, so neither a
+    restart nor a repeated file raises an alert twice.
+    """
+    target, ckpt = _paths(work)
+    debtors = banks.where("is_dnb = 1").select("orgnr", "dnb_belop")
+    rows = file_stream(spark, "ledger", feed, None)
+    first = rows.groupBy("event_id").applyInPandasWithState(
+        _first_arrival, rows.schema, "seen boolean", "append", "NoTimeout")
+    alerts = (first.where(F.col("data_source") == params.announcement_source).join(debtors, "orgnr")
+              .select(*ALERT_COLS, "dnb_belop"))
+    query = (alerts.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start(target))
+    query.awaitTermination()
+    return spark.read.schema(alerts.schema).parquet(target)
+
+
 def latest_events_stream(spark: SparkSession, feed: str, work: str,
                          params: FleetParams = DEFAULT) -> DataFrame:
     """Each company's newest event per upstream register over every ledger
