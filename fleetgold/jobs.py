@@ -154,14 +154,18 @@ def callsign_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Published tables and their per-vessel views
 
-def fleet_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Owned vessel-year catch with AIS activity, accounts, position and lender segment."""
-    return materialize(Inputs(spark, tables_dir).panel, run_folder(spark, "fleet_panel"))
-
-
-def capacity_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vessel counts and averages per year, length group and gear, ordered."""
-    table = materialize(Inputs(spark, tables_dir).capacity, run_folder(spark, "capacity_utilization"))
+def fleet_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Owned vessel-year catch with AIS activity, accounts, position and lender
+    segment, replacing the table in ``out_dir``."""
+    return sinks.replace_table(Inputs(spark, tables_dir).panel, out_dir or run_folder(spark, "fleet_panel"),
+                               "fleet_panel", pipeline.utc_now())
+
+
+def capacity_utilization(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Vessel counts and averages per year, length group and gear, ordered,
+    replacing the table in ``out_dir``."""
+    table = sinks.replace_table(Inputs(spark, tables_dir).capacity, out_dir or run_folder(spark, "capacity_utilization"),
+                                "capacity_utilization", pipeline.utc_now())
     return table.orderBy(*gold.capacity_order())
 
 

@@ -55,6 +55,15 @@ def write_manifest(manifest: DataFrame, out_dir: str, run_date: str, version: st
         f"{out_dir.rstrip('/')}/{MANIFEST}/run_date={run_date}/version={version}")
 
 
+def replace_table(df: DataFrame, out_dir: str, table: str, run_time: datetime) -> DataFrame:
+    """Publish ``df`` in place of what ``table`` held before, in a folder of its own,
+    and return the stored rows. :func:`read_published` reads them later."""
+    spark, version = df.sparkSession, new_version(run_time)
+    row = (table, publish(df, out_dir, table, version), len(df.columns), run_time.strftime("%Y-%m-%dT%H:%M:%SZ"))
+    write_manifest(spark.createDataFrame([row], MANIFEST_SCHEMA), out_dir, run_time.date().isoformat(), version)
+    return spark.read.schema(df.schema).parquet(table_path(out_dir, table, version))
+
+
 def read_manifests(spark: SparkSession, out_dir: str) -> DataFrame:
     """The committed manifest of every run date: the newest version per date.
 

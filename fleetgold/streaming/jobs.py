@@ -243,27 +243,17 @@ def landings_dedup_stream(spark: SparkSession, feed: str, work: str) -> DataFram
 
 
 def ledger_event_windows(spark: SparkSession, feed: str, work: str,
-                         lateness: str = "30 days", files_per_batch: int = 30) -> DataFrame:
+                         lateness_days: int = 30, files_per_batch: int = 30) -> DataFrame:
     """Events per upstream source and valid day, counted as ledger files
-    stream in. The watermark trails the newest valid day seen by ``lateness``
-    and moves at micro-batch boundaries. A day it has not passed is open: its
-    count so far is in the result and grows with later files. Once it has
-    passed, the count is final, and events that still arrive for the day are
-    dropped."""
+    stream in. An event is too late, and dropped, if its daily file came more than
+    ``lateness_days`` after the day it became valid. Each file carries this watermark
+    itself, so counts depend neither on batches nor on the order of files. The
+    state holds one number per source and day."""
     target, ckpt = _paths(work)
-    # A day is known by its midnight in UTC, whatever the session's time zone.
-    day = F.unix_date(F.to_date("valid_time")).cast("long")
     rows = (file_stream(spark, "ledger", feed, files_per_batch)
-            .where(F.col("valid_time").isNotNull())
-            .withColumn("_day", F.timestamp_seconds(day * 86400))
-            .withWatermark("_day", lateness))
-
-    def finalize(b: DataFrame) -> DataFrame:
-        start = F.unix_seconds(F.col("window.start")) / 86400
-        return b.select(F.date_from_unix_date(start.cast("int")).alias("valid_day"),
-                        "data_source", "n_events")
-
-    run_upsert_stream(rows, [F.window("_day", "1 day"), "data_source"],
-                      [F.count(F.lit(1)).alias("n_events")], finalize, target, ckpt)
+            .withColumn("valid_day", F.to_date("valid_time"))
+            .where(F.date_diff("file_date", "valid_day") <= lateness_days))
+    run_upsert_stream(rows, ["valid_day", "data_source"], [F.count(F.lit(1)).alias("n_events")],
+                      lambda b: b, target, ckpt)
     return read_upserted(spark, target, ["valid_day", "data_source"],
                          ["valid_day", "data_source", "n_events"])

@@ -4,8 +4,7 @@ A stream of input files is aggregated per key with Spark's state store
 (checkpointed, so a restart resumes from the last committed micro-batch).
 Each micro-batch's changed keys are appended under ``target/changes`` tagged
 with their batch id; the table as read is, per key, the row of its newest
-batch. ``compact_upserted`` folds the changes into a new base folder so reads
-stay proportional to the table, not to its history.
+batch. Where reads get slow, write what is read as a plain table.
 Nothing is ever rewritten or deleted, a micro-batch replayed after a crash
 appends rows identical to the first attempt's, and readers collapse them.
 
@@ -16,20 +15,13 @@ result exactly as the rules say and arrival order never matters.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fleetgold.sources.catalog import file_catalog
-
 BATCH = "_batch"
 CHANGES = "changes"
-BASE = "base"
-# Written once a base is complete; a base without it is never read.
-COMMITTED = "committed"
 # State partitions per change file of a micro-batch.
 FILES_PER_BATCH_DIVISOR = 16
 
@@ -61,52 +53,10 @@ def run_upsert_stream(stream: DataFrame, keys: Sequence[str | Column], aggs: Seq
     return query
 
 
-def _newest_base(spark: SparkSession, target: str) -> tuple[str | None, int]:
-    """Folder and batch id of the newest compacted base, if any."""
-    try:
-        names = (file_catalog(spark, target).where(F.col("name").startswith(f"{COMMITTED}="))
-                 .select("name").collect())
-    except AnalysisException:
-        return None, -1
-    if not names:
-        return None, -1
-    newest, name = max((int(n.split("-")[0]), n) for n in (r["name"].split("=", 1)[1] for r in names))
-    return f"{target}/{BASE}={name}", newest
-
-
-def _current(spark: SparkSession, target: str, keys: Sequence[str],
-             payload: Sequence[str]) -> tuple[DataFrame, int]:
-    """Per key, the newest row (with its batch id) from the newest base and
-    the changes appended after it; also the base's batch id."""
-    base_path, base_batch = _newest_base(spark, target)
-    log = spark.read.parquet(f"{target}/{CHANGES}").where(F.col(BATCH) > base_batch)
-    if base_path:
-        log = spark.read.parquet(base_path).unionByName(log)
-    best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in payload])).alias("_row")
-    current = log.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_row.{c}").alias(c) for c in payload],
-        F.col(f"_row.{BATCH}").alias(BATCH))
-    return current, base_batch
-
-
 def read_upserted(spark: SparkSession, target: str, keys: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
     """The current table: per key, the row written by its newest batch."""
-    current, _ = _current(spark, target, keys, [c for c in columns if c not in keys])
-    return current.select(*columns)
-
-
-def compact_upserted(spark: SparkSession, target: str, keys: Sequence[str],
-                     columns: Sequence[str]) -> str | None:
-    """Write the current table as a new base named by the newest batch it
-    holds, so later reads skip the changes before it; returns its folder.
-    Nothing is removed: older bases and changes are left to retention."""
-    current, base_batch = _current(spark, target, keys, [c for c in columns if c not in keys])
-    newest = current.agg(F.max(BATCH)).collect()[0][0]
-    if newest is None or newest <= base_batch:
-        return None
-    name = f"{newest}-{uuid.uuid4().hex[:8]}"  # a stopped run's folder is left as it is
-    path = f"{target}/{BASE}={name}"
-    current.write.mode("errorifexists").parquet(path)
-    spark.range(1).coalesce(1).write.mode("errorifexists").parquet(f"{target}/{COMMITTED}={name}")
-    return path
+    payload = [c for c in columns if c not in keys]
+    best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in payload])).alias("_row")
+    return (spark.read.parquet(f"{target}/{CHANGES}").groupBy(*keys).agg(best)
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*columns))
