@@ -109,21 +109,33 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int =
     return net
 
 
+def feature_rows(texts: DataFrame) -> np.ndarray:
+    """The features of a bounded sample of texts, in order of ``doc_id``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            x = features(block.column("text"))
+            lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.astype(np.float64).ravel())
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists], ["doc_id", "x"])
+
+    rows = texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, x array<double>").toArrow().sort_by("doc_id")
+    return np.array([x.values.to_numpy() for x in rows["x"]])
+
+
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, most: int = SAMPLE) -> Network | None:
     """A network for ``docs`` (``doc_id``, ``text``) and ``labels``
     (``doc_id``, ``quality``), from at most ``most`` documents marked 1 and as
     many of any kind. The share of good documents is that among all labels.
-    None if there is no label to learn from."""
+    None if ``docs`` hold no document marked good to learn from. Only features
+    of the sampled texts reach the driver, whatever their length."""
     labelled = labels.select("doc_id", "quality").where("quality in (0, 1)")
     labelled = labelled if learn_from is None else labelled.where(learn_from)
     facts = labelled.agg(F.count("*").alias("n"), F.sum("quality").alias("good")).first()
     if not facts["good"]:
         return None
-    good = sample_texts(docs, labelled.where("quality = 1"), "quality", most).toArrow().sort_by("doc_id")
+    good = feature_rows(sample_texts(docs, labelled.where("quality = 1"), "quality", most))
     web = docs.select("doc_id", F.lit(0).alias("any"))
-    web = sample_texts(docs, web if learn_from is None else web.where(learn_from), "any", most).toArrow().sort_by("doc_id")
-    of = lambda rows: np.concatenate([features(b.column("text")) for b in blocks(rows.to_batches())])
-    return train(of(good), of(web), (facts["good"] + 1) / (facts["n"] + 2))
+    web = feature_rows(sample_texts(docs, web if learn_from is None else web.where(learn_from), "any", most))
+    return train(good, web, (facts["good"] + 1) / (facts["n"] + 2)) if len(good) and len(web) else None
 
 
 def scored(docs: DataFrame, net: Network | None) -> DataFrame:

@@ -69,6 +69,10 @@ def test_quality_from_good_and_unlabelled_texts(spark):
     assert len(scores) == len(docs) and all(0 <= s <= 1 for s in scores.values())
     assert sum((scores[i] < 0.5) == bad(i) for i in range(400, 800)) >= 390
     assert quality.fit(df, labels.limit(0)) is None
+    # No document at all, or none of those marked good.
+    assert quality.fit(df.limit(0), labels) is None and quality.fit(df.where("doc_id % 4 = 0"), labels) is None
+    assert quality.scored(df.limit(0), None).count() == 0
+    assert {r.score for r in quality.scored(df.limit(3), None).collect()} == {0.5}
 
 
 def test_languages_of_held_out_texts(spark):
