@@ -9,30 +9,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgold.llm.compression import learn, text_log10
-from fleetgold.llm.rows import row_keys
+from fleetgold.llm.compression import distinct, gram_costs, grams, known_costs
 from fleetgold.llm.sampling import in_fold
 from fleetgold.llm.text import Words, blocks, fold_ascii, words_of
 from fleetgold.runtime import materialize, run_folder
 
-#: Words that make up at least one in so many are known to every task; there
-#: are no more of them than this. The others are joined.
+#: Words, and byte strings, that make up at least one in so many are known to
+#: every task; there are no more of them than this. The others are joined.
 COMMON = 1 << 20
+COMMON_GRAMS = 1 << 21
 
 _FOLD = fold_ascii()
 
 
-def _counted(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    words = np.sort(words)
-    at = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else np.zeros(0, np.int64)
-    return words[at], np.diff(np.append(at, len(words)))
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, c)``: how often each word, by its hash, stands in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, max_bytes=3 << 20):
-            word, n = _counted(words_of(block.column("text")).hashes(_FOLD))
+            word, n = distinct(words_of(block.column("text")).hashes(_FOLD))
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "c"])
 
     return texts.select("text").mapInArrow(run, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
@@ -49,26 +43,37 @@ def scored(docs: DataFrame, learn_from: Column) -> DataFrame:
     log10 probability of the whole text under prediction by partial matching.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    lessons = texts.where(learn_from)
+    texts = (docs.select(F.col("doc_id").cast("long"), "text").withColumn("lesson", F.coalesce(learn_from, F.lit(False)))
+             .withColumn("key", F.xxhash64("doc_id", "text")))
+    lessons = texts.where("lesson")
     counts = materialize(word_counts(lessons), run_folder(spark, "likelihood"))
     facts = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     ends = lessons.count()
     total, kinds = facts["n"] + ends, facts["v"] + (ends > 0)
-    common = counts.where(F.col("c") * COMMON >= total).toArrow()
-    word = common["word"].to_numpy().view(np.uint64)
-    order = np.argsort(word)
-    shared = spark.sparkContext.broadcast((word[order], np.log10(common["c"].to_numpy()[order] + 1.0)))
-    trie = spark.sparkContext.broadcast(learn(lessons))
+    costs = materialize(gram_costs(texts), run_folder(spark, "likelihood"))
+    places = costs.agg(F.sum("places")).first()[0] or 0
+
+    gains = counts.select(F.col("word").alias("item"), F.lit(False).alias("is_gram"), F.log10(F.col("c") + 1.0).alias("value"),
+                          (F.col("c") * COMMON >= total).alias("common"))
+    prices = costs.select(F.col("gram").alias("item"), F.lit(True).alias("is_gram"), F.col("cost").alias("value"),
+                          (F.col("places") * COMMON_GRAMS >= places).alias("common"))
+
+    def shared(values: DataFrame):
+        table = values.where("common").select("item", "value").toArrow()
+        item = table["item"].to_numpy().view(np.uint64)
+        order = np.argsort(item)
+        return spark.sparkContext.broadcast((item[order], table["value"].to_numpy()[order]))
+
+    common_words, common_grams = shared(gains), shared(prices)
 
     def look_up(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        known, gain = shared.value
+        known, gain = common_words.value
         hashes = words.hashes(_FOLD)
         if not len(known):
             return hashes, np.zeros(len(hashes), bool), np.zeros(len(hashes))
-        distinct, inverse = np.unique(hashes, return_inverse=True)
-        at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-        found = known[at] == distinct
+        different, inverse = np.unique(hashes, return_inverse=True)
+        at = np.minimum(np.searchsorted(known, different), len(known) - 1)
+        found = known[at] == different
         return hashes, found[inverse], np.where(found, gain[at], 0)[inverse]
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,31 +81,39 @@ def scored(docs: DataFrame, learn_from: Column) -> DataFrame:
             words = words_of(block.column("text"))
             _, found, gain = look_up(words)
             per = lambda x: np.diff(np.append(0, np.cumsum(x))[words.first])
+            gram, n = grams(block.column("text"))
+            cost = np.nan_to_num(known_costs(gram, *common_grams.value), copy=False)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(row_keys(block, words)[1].view(np.int64)), pa.array(words.counts + 1),
-                 pa.array(per(found.astype(np.int64))), pa.array(per(gain)), pa.array(text_log10(trie.value, block.column("text")))],
+                [block.column("doc_id"), block.column("key"), pa.array(words.counts + 1), pa.array(per(found.astype(np.int64))),
+                 pa.array(per(gain)), pa.array(np.add.reduceat(cost, np.cumsum(n) - n))],
                 ["doc_id", "key", "n_tokens", "known", "gain", "score"])
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
+            key = block.column("key").to_numpy()
             words = words_of(block.column("text"))
             hashes, found, _ = look_up(words)
-            keys = np.repeat(row_keys(block, words)[1], words.counts)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[~found].view(np.int64)), pa.array(hashes[~found].view(np.int64))], ["key", "word"])
+            gram, n = grams(block.column("text"))
+            rare = np.isnan(known_costs(gram, *common_grams.value))
+            for items, keys, is_gram in ((hashes[~found], np.repeat(key, words.counts)[~found], False), (gram[rare], np.repeat(key, n)[rare], True)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(items.view(np.int64)), pa.array(np.full(len(keys), is_gram))], ["key", "item", "is_gram"])
 
     rows = materialize(texts.mapInArrow(judged, "doc_id long, key long, n_tokens long, known long, gain double, score double"),
                        run_folder(spark, "likelihood"))
-    rare = (texts.mapInArrow(others, "key long, word long").join(counts, "word").groupBy("key")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("c") + 1.0)).alias("rare_gain"))
-            # Rows that are equal in id and words have added up.
-            .join(rows.groupBy("key").agg(F.count("*").alias("rows")), "key")
-            .select("key", (F.col("rare_known") / F.col("rows")).cast("long").alias("rare_known"), (F.col("rare_gain") / F.col("rows")).alias("rare_gain")))
     none = F.lit(0)
-    base = (F.col("gain") + F.coalesce("rare_gain", none) + float(np.log10(ends + 1))
+    of_words, of_grams = F.when(~F.col("is_gram"), F.col("value")), F.when(F.col("is_gram"), F.col("value"))
+    # Rows that are equal in id and text have added up.
+    share = lambda column: F.coalesce(F.col(column) / F.col("rows"), none)
+    rare = (texts.mapInArrow(others, "key long, item long, is_gram boolean")
+            .join(gains.unionByName(prices).where("not common"), ["item", "is_gram"]).groupBy("key")
+            .agg(F.count(of_words).alias("rare_known"), F.sum(of_words).alias("rare_gain"), F.sum(of_grams).alias("rare_cost"))
+            .join(rows.groupBy("key").agg(F.count("*").alias("rows")), "key"))
+    base = (F.col("gain") + share("rare_gain") + float(np.log10(ends + 1))
             - F.col("n_tokens") * float(np.log10(total + kinds + 1)))
     return rows.join(rare, "key", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", none) + int(ends > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        "doc_id", "n_tokens", (F.col("known") + share("rare_known").cast("long") + int(ends > 0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("score") + share("rare_cost")).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:

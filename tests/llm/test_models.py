@@ -101,16 +101,60 @@ def test_forward_sums_all_segmentations():
     assert math.isclose(lattice.forward(p)[size[0], 0, 0], total(0))
 
 
-def test_byte_probabilities_add_up_to_one(spark):
+def plain_log10(counts, context, byte):
+    """Prediction by partial matching in plain steps; ``counts`` has the
+    Counter of following bytes for each context."""
+    out, excluded = 0.0, set()
+    for start in range(len(context) + 1):
+        follow = counts.get(context[start:])
+        if not follow:
+            continue
+        left = {b: n for b, n in follow.items() if b not in excluded}
+        if byte in left:
+            return out + math.log10(left[byte] / (sum(left.values()) + len(left)))
+        if left:
+            out += math.log10(len(left) / (sum(left.values()) + len(left)))
+        excluded = set(follow)
+    return out - math.log10(256 - len(excluded))
+
+
+def places_of(text):
+    """Each byte of a text and its end, with the five bytes before it."""
+    data = b"\xff" * 5 + re.sub(rb"[A-Z]", lambda m: m[0].lower(), (text or "").encode()) + b"\xff"
+    return [(data[i - 5:i], data[i]) for i in range(5, len(data))]
+
+
+def followers(texts):
+    counts = {}
+    for text in texts:
+        for context, byte in places_of(text):
+            for start in range(6):
+                counts.setdefault(context[start:], Counter())[byte] += 1
+    return counts
+
+
+def test_byte_probabilities_add_up_to_one():
     rng = random.Random(4)
-    df = spark.createDataFrame([(" ".join(words(rng, 50)),) for _ in range(40)] + [("é",), (None,)], "text string")
-    seen = compression.grams(pa.array(["gab fed xyz é"]))[0]
-    for nodes in (1 << 21, 300, 20):
-        trie = compression.learn(df, nodes)
-        assert all(len(s) <= nodes for s in trie.strings)
-        for gram in seen:
-            each = (gram >> np.uint64(8) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
-            assert math.isclose((10 ** trie.log10(each)).sum(), 1)
+    grams, n = compression.distinct(compression.grams(pa.array([" ".join(words(rng, 2000)), "é", None]))[0])
+    trie = compression.Trie(grams, n)
+    for gram in compression.grams(pa.array(["gab fed xyz é"]))[0]:
+        each = (gram >> np.uint64(8) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
+        assert math.isclose((10 ** trie.log10(each)).sum(), 1)
+
+
+def test_scores_equal_a_plain_model_however_little_is_shared(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = [(i, " ".join(words(rng, rng.randint(0, 40))).title()) for i in range(40)]
+    docs += [(100 + i, t) for i, t in enumerate(ODD)] + [docs[2], docs[3], (3, docs[3][1].replace(" ", "\n"))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    counts = followers(t for i, t in docs if i % 7 != 2)
+    expected = sorted((i, sum(plain_log10(counts, *place) for place in places_of(t))) for i, t in docs)
+    for common, together in ((1 << 21, 1 << 18), (300, 500), (0, 50)):
+        monkeypatch.setattr(likelihood, "COMMON_GRAMS", common)
+        monkeypatch.setattr(compression, "TOGETHER", together)
+        got = sorted((r.doc_id, r.score) for r in likelihood.scored(df, F.col("doc_id") % 7 != 2).collect())
+        assert [i for i, _ in got] == [i for i, _ in expected]
+        assert np.allclose([s for _, s in got], [s for _, s in expected], rtol=1e-9)
 
 
 def test_likelihoods_equal_plain_counts(spark, monkeypatch):
