@@ -2,11 +2,10 @@
 
 from fleetgold.functions.expressions import (
     bank_segment,
-    exact_avg,
+    fingerprint,
     fixed_point,
     guarded_div,
     int_year,
-    iso_utc,
     pad_orgnr,
     rnd,
     rounded_ratio,
@@ -14,6 +13,6 @@ from fleetgold.functions.expressions import (
 )
 
 __all__ = [
-    "bank_segment", "exact_avg", "fixed_point", "guarded_div", "int_year",
-    "iso_utc", "pad_orgnr", "rnd", "rounded_ratio", "sorted_distinct_join",
+    "bank_segment", "fingerprint", "fixed_point", "guarded_div", "int_year",
+    "pad_orgnr", "rnd", "rounded_ratio", "sorted_distinct_join",
 ]

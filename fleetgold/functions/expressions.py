@@ -11,9 +11,10 @@ rounding tie from one run to the next.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetgold.config import (
     SEGMENT_BOTH,
@@ -22,9 +23,6 @@ from fleetgold.config import (
     SEGMENT_OTHER_ONLY,
 )
 
-# Exact decimal type used for averages of small, already rounded measures.
-EXACT = T.DecimalType(38, 9)
-
 
 def rnd(col: Column, places: int) -> Column:
     """Round half away from zero to ``places`` decimals."""
@@ -48,11 +46,6 @@ def fixed_point(col: Column, scale: int) -> Column:
     return F.round(col * F.lit(float(10 ** scale)), 0).cast("long")
 
 
-def exact_avg(col: Column, places: int) -> Column:
-    """Average over exact decimals, rounded half away from zero, as double."""
-    return F.round(F.avg(col.cast(EXACT)), places).cast("double")
-
-
 def guarded_div(num: Column, den: Column) -> Column:
     """``num / den`` only when ``den > 0``; NULL for zero, negative or NULL."""
     return F.when(den > 0, num / den)
@@ -81,11 +74,15 @@ def bank_segment(is_focal: Column, is_other: Column) -> Column:
     )
 
 
-def iso_utc(ts: Column) -> Column:
-    """Timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` text (session zone is UTC)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
-
-
 def int_year(text: Column) -> Column:
     """A year stored as text, as an int; NULL when it is not an integer."""
     return text.try_cast("int")
+
+
+def fingerprint(cols: Sequence[str]) -> Column:
+    """The same for rows equal in all ``cols`` (NULLs equal), and different for
+    others but for odds of one in 2**128: a short stand-in for whole rows where
+    they are grouped. Hashes skip NULLs, so where these stand is kept beside."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
+    return F.struct(F.conv(nulls, 2, 10).cast("long").alias("nulls"), F.xxhash64(*cols).alias("one"),
+                    F.xxhash64(F.lit(1), *cols).alias("two"))

@@ -1,9 +1,9 @@
 """Domain-neutral aggregate operators.
 
 ``latest_per_key`` and ``pivot_latest`` pick the newest row per key with a
-``max`` over a struct ordering key instead of a ranked window: a hash
-aggregate combines map-side, so a key holding a third of all rows is reduced
-to one row per task before the shuffle and never sorted as one group.
+``max`` over a struct ordering key instead of a ranked window. Spark sorts
+each task's rows for it and combines them there, so a key holding a third of
+all rows is reduced to one row per task before the shuffle.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from fleetgold.operators.liens import LIEN_DOC, amount_from_text, malformed_json
 from fleetgold.plans.reports import LANDING_COLS
 from fleetgold.schemas import INPUT_NAMES, INPUT_SCHEMAS, REQUIRED_COLUMNS
 from fleetgold.sources.tables import InputTables
-from fleetgold.functions import int_year
+from fleetgold.functions import fingerprint, int_year
 
 
 class SchemaMismatch(RuntimeError):
@@ -140,13 +140,15 @@ def landings_quality(landings: DataFrame, reg: DataFrame) -> DataFrame:
     """Per integer catch year, counts of lines with problems that change owner
     attribution or catch totals.
 
-    Lines are first grouped on all columns (one shuffle); repeated copies come
+    Lines are first grouped by fingerprint (one shuffle, without the columns
+    that no count reads); repeated copies come
     out of that grouping, and every other count is weighted by copies. Those
     counts are combined per (year, call sign) before the two small lookups of
     registry call signs, exact and normalised (trimmed, lower case).
     """
-    full = (landings.groupBy(*LANDING_COLS).agg(F.count(F.lit(1)).alias("_copies"))
-            .withColumn("_y", int_year(F.col("fangstar"))).where(F.col("_y").isNotNull()))
+    full = (landings.withColumn("_y", int_year(F.col("fangstar"))).where(F.col("_y").isNotNull())
+            .groupBy("_y", "radiokallesignal_seddel", "rundvekt", "fartoy_id", fingerprint(LANDING_COLS).alias("_row"))
+            .agg(F.count(F.lit(1)).alias("_copies")))
     w = F.col("_copies")
 
     def weighted(cond: Column) -> Column:

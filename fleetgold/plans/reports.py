@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetgold.config import DEFAULT, FleetParams
 from fleetgold.functions import (
+    fingerprint,
     fixed_point,
     guarded_div,
     int_year,
@@ -116,8 +117,10 @@ def unmatched_landings(landings: DataFrame, reg: DataFrame,
 
 def duplicate_landing_lines(landings: DataFrame) -> DataFrame:
     """Landing lines stored more than once, equal in every column (NULLs
-    equal), one row per group with its number of copies."""
-    groups = landings.groupBy(*LANDING_COLS).agg(F.count(F.lit(1)).alias("copies"))
+    equal), one row per group with its number of copies. Fingerprints are
+    shuffled instead of the other columns."""
+    groups = landings.groupBy("line_id", "seddel_id", "year", fingerprint(LANDING_COLS).alias("_row")).agg(
+        F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("line_id", "seddel_id", "year", "copies")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from fleetgold.config import DEFAULT, FleetParams
-from fleetgold.functions import fixed_point, rounded_ratio, sorted_distinct_join
+from fleetgold.functions import fingerprint, fixed_point, rounded_ratio, sorted_distinct_join
 from fleetgold.operators.aggregates import max_struct, newest_key
 from fleetgold.plans.reports import LANDING_COLS
 from fleetgold.plans.staging import catch_lines, registry
@@ -233,9 +233,10 @@ def landings_dedup_stream(spark: SparkSession, feed: str, work: str) -> DataFram
     """Landing lines appended once each to a clean table: a line delivered
     again, equal in all sixteen columns, is dropped; lines sharing an id but
     differing anywhere are all kept. The file sink's commit log and the
-    dedup state make restarts and replays exactly-once."""
+    dedup state, a fingerprint for each line, make restarts and replays exactly-once."""
     target, ckpt = _paths(work)
-    rows = file_stream(spark, "landings", feed).dropDuplicates(LANDING_COLS)
+    rows = (file_stream(spark, "landings", feed).withColumn("_row", fingerprint(LANDING_COLS))
+            .dropDuplicates(["_row"]).drop("_row"))
     query = (rows.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start(target))
     query.awaitTermination()

@@ -6,11 +6,11 @@ from datetime import date, datetime
 import pytest
 
 from fleetgold import jobs
-from fleetgold.plans import gold, reports, staging
+from fleetgold.plans import audits, gold, reports, staging
 from fleetgold.schemas import FLEET_PANEL_COLS, PORTFOLIO_COLS
 from fleetgold.sources import sinks
 from helpers import rows_of
-from test_catch_by_hand import table
+from test_catch_by_hand import line, table
 
 
 class Fleet:
@@ -131,6 +131,60 @@ def test_reports_on_owners_and_lenders(fleet):
     assert [r.callsign for r in reports.multi_mmsi_callsigns(fleet.crosswalk).collect()] == ["LA1"]
 
 
+def test_shares_and_ranks_of_owners(fleet):
+    catch = fleet.like(fleet.catch, [
+        {"orgnr": "A", "year": 2024, "catch_tonnes": 4.0}, {"orgnr": "A", "year": 2024, "catch_tonnes": 2.0},
+        {"orgnr": "B", "year": 2024, "catch_tonnes": 3.0}, {"orgnr": "C", "year": 2024, "catch_tonnes": 3.0},
+        {"orgnr": "D", "year": 2024}, {"orgnr": None, "year": 2024, "catch_tonnes": 90.0}, {"orgnr": "B", "year": 2023, "catch_tonnes": 0.0}])
+    got = rows_of(reports.owner_catch_share(catch))
+    assert got == [(2023, "B", 0.0, None, 1), (2024, "A", 6.0, 0.5, 1), (2024, "B", 3.0, 0.25, 2), (2024, "C", 3.0, 0.25, 2), (2024, "D", None, None, 1)]
+    assert rows_of(reports.owner_portfolio_summary(fleet.registry, fleet.catch, fleet.banks)) == [
+        ("A", 2, 20.0, 10.0, "DNB only"), ("C", 1, 8.0, None, None)]
+
+
+def test_lenders_by_amount_and_by_catch(fleet):
+    holders = fleet.spark.createDataFrame(
+        [("A", "d1", "North", "other", 100), ("A", "d2", "North", "other", 50), ("B", "d3", "South", "other", 150), ("B", "d4", "West", "other", 10),
+         (None, "d5", "West", "other", 900), ("A", "d6", "Focal", "focal", 5), ("A", "d7", "Focal", "focal", 5), ("C", "d8", "Focal", "focal", 5),
+         ("A", "d9", "Someone", "person", 999)],
+        "orgnr string, dokumentnummer string, holder_name string, holder_class string, amount long")
+    assert rows_of(reports.other_lender_ranking(holders)) == [("North", 1, 2, 150, 1), ("South", 1, 1, 150, 1), ("West", 1, 1, 10, 2)]
+    # A debtor with two liens counts once; B caught nothing in the current year.
+    assert rows_of(reports.lender_catch_exposure(holders, fleet.catch)) == [
+        ("Focal", "focal", 2, 1, 10.0, 503.0), ("North", "other", 1, 1, 10.0, 503.0), ("South", "other", 1, 0, None, None), ("West", "other", 1, 0, None, None)]
+
+
+def test_accounts_of_two_years(fleet):
+    accounts = fleet.like(fleet.fin, [
+        {"orgnr": "A", "year": 2024, "revenue_knok": 110.0, "net_income_knok": 5.0}, {"orgnr": "A", "year": 2023, "revenue_knok": 100.0},
+        {"orgnr": "A", "year": 2023, "revenue_knok": 0.0, "net_income_knok": 1.0}, {"orgnr": "B", "year": 2024, "revenue_knok": 1.0},
+        {"orgnr": "B", "year": 2022, "revenue_knok": 1.0}, {"orgnr": None, "year": 2024}, {"orgnr": None, "year": 2023}])
+    assert rows_of(reports.accounts_yoy(accounts)) == [("A", 2024, 110.0, 0.0, None, 5.0, 1.0), ("A", 2024, 110.0, 100.0, 10.0, 5.0, None)]
+
+
+def test_keys_that_multiply_rows(fleet):
+    day = date(2026, 12, 31)
+    registry = fleet.registry.unionByName(table(fleet.spark, "vessels", [
+        {"vessel_id": 4, "snapshot_date": day, "orgnr": "A", "radio_call_sign": "LC3"}, {"vessel_id": 5, "snapshot_date": day, "radio_call_sign": "LC3"}]))
+    assert rows_of(reports.duplicate_registry_callsigns(registry)) == [("LC3", 3, (3, 4, 5), 2)]
+    audit = reports.fanout_audit(fleet.crosswalk, registry, fleet.fin, fleet.ais, fleet.live.unionByName(fleet.live))
+    assert dict(rows_of(audit)) == {"callsign_multi_mmsi": 1, "registry_callsign_multi_vessel": 1, "accounts_multi_row": 0, "ais_multi_row": 1,
+                                    "live_multi_row": 1}
+
+
+def test_lines_without_a_vessel_and_repeated_lines(fleet):
+    rows = [line("1", "LA1", 1000.0, 1.0), line("1", "la1", 1500.0, 1.0), line("2", None, 500.0, 1.0), line(None, "LX", None, 1.0), line("2", "LX", 7.0, 1.0, year=2011)]
+    landings = table(fleet.spark, "landings", rows)
+    assert rows_of(reports.unmatched_landings(landings, fleet.registry)) == [(2024, 3, 1, 2.0, 2)]
+    # A value that moves to the next column makes another line; a third copy adds to the second.
+    same = {"line_id": 1, "seddel_id": 5, "fangstar": "2024", "year": 2024}
+    copies = table(fleet.spark, "landings", [
+        same | {"fartoynavn": "x"}, same | {"lengdegruppe": "x"}, same, same, same, same | {"line_id": None, "rundvekt": 0.0}, same | {"line_id": None, "rundvekt": -0.0}])
+    assert rows_of(reports.duplicate_landing_lines(copies)) == [(1, 5, 2024, 3), (None, 5, 2024, 2)]
+    quality = audits.landings_quality(copies, fleet.registry).first()
+    assert (quality.year, quality.n_lines, quality.n_null_weight, quality.n_repeated) == (2024, 7, 5, 3)
+
+
 def test_a_second_run_replaces_the_table(spark, data_dir, scratch):
     out = str(scratch / "panel")
     jobs.fleet_panel(spark, str(data_dir / "sf0.001"), out)
