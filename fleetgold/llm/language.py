@@ -22,6 +22,8 @@ from fleetgold.llm.text import BASE, BYTE_VALUES, blocks, buffer_of, fold_ascii,
 
 #: Documents of each language that are learned from, at most.
 SAMPLE = 400
+#: Different words of these documents that are learned from, at most: the most frequent.
+WORDS = 1 << 18
 #: Bytes of the longest piece in use, and of the longest run of letters scored at once.
 PIECE, RUN = 12, 32
 
@@ -155,12 +157,31 @@ class Languages:
         return best, top
 
 
-def train(texts: pa.Array, languages: list[str], pieces: Pieces, rounds: int = 3) -> Languages:
-    """Piece probabilities of each language by expectation maximisation."""
-    names = sorted(set(languages))
-    spelled, size, text, inverse = distinct_runs(texts)
-    column = np.array([names.index(x) for x in languages], np.int64)[text]
-    weight = np.bincount(inverse * len(names) + column, minlength=len(size) * len(names)).reshape(-1, len(names)).astype(float)
+def run_counts(sample: DataFrame) -> DataFrame:
+    """``(label, run, n)``: how often each letter run stands in the texts of each label."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            spelled, size, text, inverse = distinct_runs(block.column("text"))
+            labels = block.column("label").dictionary_encode()
+            kinds = len(labels.dictionary)
+            code, n = np.unique(inverse * kinds + labels.indices.to_numpy()[text], return_counts=True)
+            runs = [spelled[i, :size[i]].tobytes() for i in code // kinds]
+            yield pa.RecordBatch.from_arrays([labels.dictionary.take(pa.array(code % kinds)), pa.array(runs, pa.binary()), pa.array(n)], ["label", "run", "n"])
+
+    return (sample.select("label", "text").mapInArrow(counted, "label string, run binary, n long")
+            .groupBy("label", "run").agg(F.sum("n").alias("n")))
+
+
+def train(counts: pa.Table, pieces: Pieces, rounds: int = 3) -> Languages:
+    """Piece probabilities of each language by expectation maximisation, from
+    the counts (``n``) of letter runs (``run``) in each language (``label``)."""
+    names = sorted(set(counts["label"].to_pylist()))
+    runs = sorted(set(counts["run"].to_pylist()))
+    size = np.array([len(run) for run in runs])
+    spelled = np.frombuffer(b"".join(run.ljust(RUN + 1, b"\0") for run in runs), np.uint8).reshape(-1, RUN + 1)
+    row, column = ({x: i for i, x in enumerate(values)} for values in (runs, names))
+    weight = np.zeros((len(runs), len(names)))
+    weight[[row[x] for x in counts["run"].to_pylist()], [column[x] for x in counts["label"].to_pylist()]] = counts["n"].to_numpy()
     p = np.full((len(pieces.hashes), len(names)), 1 / len(pieces.hashes))
     cut = list(lattices(spelled, size, pieces))
     for _ in range(rounds):
@@ -176,12 +197,13 @@ def identify(docs: DataFrame, vocabulary: str, learn_from: Column | None = None,
     The languages are those of rows with a language and an id, learned from at
     most ``most`` texts each; ``score`` is the share of the best among them.
     Texts that are null or have no letters are ``und`` with score 0, and so is
-    every text if there is nothing to learn from.
+    every text if there is nothing to learn from. Without documents there are no
+    rows. Words and their counts are what reaches the driver, never texts.
     """
     known = docs.select("doc_id", "lang")
-    sample = sample_texts(docs, known if learn_from is None else known.where(learn_from), "lang", most).where("text is not null") \
-        .toArrow().sort_by("doc_id").combine_chunks()
-    model = train(sample["text"].combine_chunks(), sample["label"].to_pylist(), Pieces.load(vocabulary)) if sample.num_rows else None
+    sample = sample_texts(docs, known if learn_from is None else known.where(learn_from), "lang", most).where("text is not null")
+    counts = run_counts(sample).orderBy(F.desc("n"), "run", "label").limit(WORDS).toArrow()
+    model = train(counts, Pieces.load(vocabulary)) if counts.num_rows else None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

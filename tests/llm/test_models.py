@@ -85,6 +85,14 @@ def test_languages_of_held_out_texts(spark):
     assert sum(got[i] == f"l{i % 3}" for i in range(150, 300)) >= 145
     assert [got[1000 + i] for i in (0, 1, 2, 4)] == ["und"] * 4 and got[1005] != "und"
     assert {r.lang_pred for r in language.identify(df, path, F.lit(False)).collect()} == {"und"}
+    assert language.identify(df.limit(0), path).count() == 0
+
+
+def test_words_are_counted_for_each_language(spark):
+    rows = [("a", "Ab ab, c1"), ("b", "ab"), ("a", "AB"), ("a", ""), ("b", "x" * 40)]
+    counts = language.run_counts(spark.createDataFrame(rows, "label string, text string"))
+    assert {(r.label, bytes(r.run)): r.n for r in counts.collect()} == {
+        ("a", b" ab"): 3, ("a", b" c"): 1, ("b", b" ab"): 1, ("b", b" " + b"x" * 32): 1, ("b", b"x" * 8): 1}
 
 
 def test_forward_sums_all_segmentations():
