@@ -10,12 +10,8 @@ the current result as a batch DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from fleetgold.config import DEFAULT, FleetParams
 from fleetgold.functions import fingerprint, fixed_point, rounded_ratio, sorted_distinct_join
@@ -80,6 +76,15 @@ def live_position_upsert(spark: SparkSession, feed: str, work: str) -> DataFrame
 LEDGER_COLS = ["event_id", "orgnr", "data_source", "summary", "valid_time", "file_date"]
 
 
+def first_copy() -> Column:
+    """Aggregate: the copy of an event from its earliest daily file; within a
+    file the greatest valid time (NULLs last), then the greatest summary."""
+    return F.max(F.struct(
+        (-F.unix_date("file_date")).alias("_neg_day"),
+        *newest_key("valid_time", "summary"),
+        F.col("orgnr"), F.col("data_source"), F.col("file_date")))
+
+
 def ledger_dedup_merge(spark: SparkSession, feed: str, work: str) -> DataFrame:
     """One row per event id: the copy from its earliest daily file; within a
     file the greatest valid time (NULLs last), then the greatest summary.
@@ -87,12 +92,8 @@ def ledger_dedup_merge(spark: SparkSession, feed: str, work: str) -> DataFrame:
     stream checkpoint, so a rerun skips them."""
     target, ckpt = _paths(work)
     rows = file_stream(spark, "ledger", feed)
-    first = F.max(F.struct(
-        (-F.unix_date("file_date")).alias("_neg_day"),
-        *newest_key("valid_time", "summary"),
-        F.col("orgnr"), F.col("data_source"), F.col("file_date")))
     run_upsert_stream(
-        rows, ["event_id"], [first.alias("_r")],
+        rows, ["event_id"], [first_copy().alias("_r")],
         lambda b: b.select("event_id", F.col("_r.orgnr").alias("orgnr"),
                            F.col("_r.data_source").alias("data_source"),
                            F.col("_r._tiebreak").alias("summary"),
@@ -103,17 +104,9 @@ def ledger_dedup_merge(spark: SparkSession, feed: str, work: str) -> DataFrame:
 
 
 ALERT_COLS = ["event_id", "orgnr", "summary", "valid_time", "file_date"]
-
-
-def _first_arrival(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The row that an event first arrived as; nothing for an event seen before."""
-    rows = pd.concat(list(copies))
-    if state.exists:
-        return
-    state.update((True,))
-    if len(rows) > 1:
-        rows = rows.sort_values(["file_date", "valid_time", "summary", "orgnr", "data_source"], ascending=[True, *[False] * 4])
-    yield rows[:1]
+# An event as a delivery brought it; ``news`` is NULL unless it is an announcement.
+ARRIVAL_SCHEMA = ("event_id long, news struct<orgnr: string, summary: string, "
+                  "valid_time: timestamp_ntz, file_date: date>, delivery long")
 
 
 def borrower_alert_stream(spark: SparkSession, feed: str, work: str, banks: DataFrame,
@@ -122,19 +115,40 @@ def borrower_alert_stream(spark: SparkSession, feed: str, work: str, banks: Data
 
     An event counts as it first arrived: the copy of the earliest daily file, in
     it the one with the latest time, then the greatest summary. Files should come
-    in order of their date; all that wait are taken together. What was seen is kept in the stream's
-    state and alerts are appended through the sink's commit log, so neither a
-    restart nor a repeated file raises an alert twice.
+    in order of their date; all that wait are taken together.
+
+    Each delivery is first reduced to one row per event, stored under
+    ``arrivals/``. A second stream reads these, keeps the ids seen so far in its
+    state and appends alerts through the sink's commit log. A delivery is done once
+    its alerts are out; one taken up again after a stop brings the same rows, so
+    neither a restart nor a repeated file raises an alert twice.
     """
     target, ckpt = _paths(work)
+    arrivals = f"{work.rstrip('/')}/arrivals"
     debtors = banks.where("is_dnb = 1").select("orgnr", "dnb_belop")
-    rows = file_stream(spark, "ledger", feed, None)
-    first = rows.groupBy("event_id").applyInPandasWithState(
-        _first_arrival, rows.schema, "seen boolean", "append", "NoTimeout")
-    alerts = (first.where(F.col("data_source") == params.announcement_source).join(debtors, "orgnr")
-              .select(*ALERT_COLS, "dnb_belop"))
-    query = (alerts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start(target))
+
+    # The folder exists, if empty, before anything is delivered.
+    spark.createDataFrame([], ARRIVAL_SCHEMA).write.mode("ignore").partitionBy("delivery").parquet(arrivals)
+    new = (spark.readStream.schema(ARRIVAL_SCHEMA).parquet(arrivals)
+           .dropDuplicates(["event_id"]).where("news IS NOT NULL").select("event_id", "news.*"))
+    alerts = new.join(debtors, "orgnr").select(*ALERT_COLS, "dnb_belop")
+
+    def raise_alerts() -> None:
+        (alerts.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", f"{ckpt}/alerts").trigger(availableNow=True).start(target).awaitTermination())
+
+    def take_delivery(batch: DataFrame, batch_id: int) -> None:
+        news = F.struct("_r.orgnr", F.col("_r._tiebreak").alias("summary"),
+                        F.col("_r._time").alias("valid_time"), "_r.file_date")
+        (batch.groupBy("event_id").agg(first_copy().alias("_r"))
+         .select("event_id", F.when(F.col("_r.data_source") == params.announcement_source, news).alias("news"),
+                 F.lit(batch_id).cast("long").alias("delivery"))
+         .write.mode("append").partitionBy("delivery").parquet(arrivals))
+        raise_alerts()
+
+    raise_alerts()
+    query = (file_stream(spark, "ledger", feed, None).writeStream.foreachBatch(take_delivery)
+             .option("checkpointLocation", f"{ckpt}/deliveries").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema(alerts.schema).parquet(target)
 
